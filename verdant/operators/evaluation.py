@@ -16,6 +16,9 @@ only.  No step sorts all rows in one task.
 from __future__ import annotations
 
 import math
+
+import numpy as np
+import pyarrow as pa
 from typing import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -164,3 +167,36 @@ def rank_key(tp: Column, tn: Column, p: Column, n: Column) -> Column:
 
 def score_column(c: str | Column) -> Column:
     return col(c)
+
+
+def candidate_probabilities(
+    df: DataFrame, weight_sets: Sequence[Sequence[float]], vector: str = "scaled", label: str = "label"
+) -> DataFrame:
+    """grid_pos, label, probability: every row scored by every weight vector.
+
+    One matrix product per Arrow batch scores a row against all candidates
+    at once, instead of one generated expression per candidate.
+    """
+    w = np.array([list(ws) for ws in weight_sets], dtype=float)
+    c_count, dim = w.shape
+
+    def scores(batches):
+        for b in batches:
+            rows = b.num_rows
+            if rows == 0:
+                continue
+            x = b.column("_x").flatten().to_numpy(zero_copy_only=False).reshape(rows, dim)
+            y = b.column("_y").to_numpy(zero_copy_only=False)
+            p = 1.0 / (1.0 + np.exp(-(x @ w.T)))
+            yield pa.RecordBatch.from_arrays(
+                [
+                    pa.array(np.tile(np.arange(c_count, dtype=np.int32), rows)),
+                    pa.array(np.repeat(y, c_count).astype(np.int32)),
+                    pa.array(p.reshape(-1)),
+                ],
+                names=["grid_pos", label, "probability"],
+            )
+
+    return df.select(F.col(vector).alias("_x"), F.col(label).alias("_y")).mapInArrow(
+        scores, f"grid_pos int, {label} int, probability double"
+    )

@@ -14,9 +14,9 @@ stops once ||w_new - w|| < 0.001 * max(||w_new||, 1).  There is no
 intercept and no regularisation.
 
 The weights (one double per encoded position) are the only thing that
-travels between the driver and the executors; they enter the plan as
-literals, and the gradient comes back as one aggregated row computed with
-map-side partial sums.  ``fit_grid`` advances several (step, fraction)
+travels from the driver to the executors, inside the per-partition
+gradient function; the gradient comes back as K * D partial sums per
+partition, added up by a map-side combined keyed sum.  ``fit_grid`` advances several (step, fraction)
 trajectories in the same pass, so the 36-point tuning grid costs at most
 10 passes over the data instead of 171.
 """
@@ -28,14 +28,21 @@ import time
 from dataclasses import dataclass, field
 from typing import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from verdant.functions.columns import batch_hash, dot, sigmoid
+from verdant.functions.columns import batch_hash
 from verdant.schema import CONVERGENCE_TOL, DEFAULT_SEED
 
 
+# Partial gradient values (partitions x entries) that may be summed on the
+# driver; above this a keyed sum on the cluster adds them up first.
+DIRECT_SUM_VALUES = 250_000
+
+
 @dataclass
 class TraceStep:
     t: int
@@ -96,6 +103,69 @@ def _persisted(train: DataFrame, key: str, label: str, vector: str) -> DataFrame
     ).persist(StorageLevel.MEMORY_AND_DISK)
 
 
+def _gradient_sums(
+    data: DataFrame,
+    dim: int,
+    weights: np.ndarray,
+    fraction_of: Sequence[int],
+    fractions: Sequence[float],
+    seed: int,
+    t: int,
+    direct: bool = False,
+) -> tuple[np.ndarray, np.ndarray]:
+    """Sum over each trajectory's batch of (sigmoid(w.x) - y) x, and the batch sizes.
+
+    ``weights`` is a (K, dim) matrix, one row per trajectory; trajectory k
+    uses the batch of fraction ``fractions[fraction_of[k]]``.  Batch
+    membership is a JVM-side hash column per distinct fraction.  Each
+    partition turns its Arrow batches into a dense matrix and computes all
+    K gradients with two matrix products; it emits K * dim + F partial
+    sums, which a keyed sum (map-side combined) adds up.  The plan has the
+    same shape every iteration, so nothing is recompiled.
+    """
+    k_count = weights.shape[0]
+    n_frac = len(fractions)
+    cols = [F.col("_x"), F.col("_y")]
+    for i, f in enumerate(fractions):
+        member = F.lit(True) if f >= 1.0 else batch_hash("_key", seed, t) < F.lit(float(f))
+        cols.append(member.alias(f"_b{i}"))
+    wt = weights.T.copy()
+    owner = np.asarray(fraction_of, dtype=np.int64)
+    size = k_count * dim + n_frac
+
+    def partial_sums(batches):
+        g = np.zeros((dim, k_count))
+        n = np.zeros(n_frac)
+        for b in batches:
+            rows = b.num_rows
+            if rows == 0:
+                continue
+            x = b.column("_x").flatten().to_numpy(zero_copy_only=False).reshape(rows, dim)
+            y = b.column("_y").to_numpy(zero_copy_only=False)
+            masks = np.column_stack(
+                [b.column(f"_b{i}").to_numpy(zero_copy_only=False).astype(bool) for i in range(n_frac)]
+            )
+            residual = 1.0 / (1.0 + np.exp(-(x @ wt))) - y[:, None]
+            residual *= masks[:, owner]
+            g += x.T @ residual
+            n += masks.sum(axis=0)
+        values = np.concatenate([g.T.reshape(-1), n])
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(np.arange(size, dtype=np.int32)), pa.array(values)], names=["i", "v"]
+        )
+
+    partials = data.select(*cols).mapInArrow(partial_sums, "i int, v double")
+    total = np.zeros(size)
+    if direct:
+        # Few partitions: their partial sums are small enough to add on the driver.
+        for r in partials.collect():
+            total[r["i"]] += r["v"]
+    else:
+        for r in partials.groupBy("i").agg(F.sum("v").alias("v")).collect():
+            total[r["i"]] = r["v"]
+    return total[: k_count * dim].reshape(k_count, dim), total[k_count * dim :]
+
+
 def fit_grid(
     train: DataFrame,
     dim: int,
@@ -109,9 +179,9 @@ def fit_grid(
 ) -> list[Fit]:
     """Fit every (iterations, step, fraction) combination; grid order is iterations slowest.
 
-    All (step, fraction) trajectories advance together, one aggregation per
-    iteration; a trajectory is frozen once it converges, and its weights are
-    snapshotted after each requested iteration count.
+    All (step, fraction) trajectories advance together, one pass over the
+    train rows per iteration; a trajectory is frozen once it converges,
+    and its weights are snapshotted after each requested iteration count.
     """
     trajectories = [_Trajectory(dim, s, f) for s in steps for f in fractions]
     t_max = max(iterations)
@@ -121,34 +191,19 @@ def fit_grid(
     try:
         if data.limit(1).count() == 0:
             raise ValueError("the train split is empty")
-        x = F.col("_x")
+        partitions = data.rdd.getNumPartitions()
         for t in range(1, t_max + 1):
             active = [k for k, tr in enumerate(trajectories) if not tr.converged]
             if active:
                 fr_values = sorted({trajectories[k].fraction for k in active})
-                in_batch = {
-                    f: (F.lit(True) if f >= 1.0 else batch_hash("_key", seed, t) < F.lit(float(f)))
-                    for f in fr_values
-                }
-                cols = [x]
-                for i, f in enumerate(fr_values):
-                    cols.append(in_batch[f].alias(f"b{i}"))
-                for k in active:
-                    tr = trajectories[k]
-                    cols.append((sigmoid(dot("_x", tr.w)) - F.col("_y")).alias(f"r{k}"))
-                aggs = [F.count_if(F.col(f"b{i}")).alias(f"n{i}") for i in range(len(fr_values))]
-                for k in active:
-                    b = F.col(f"b{fr_values.index(trajectories[k].fraction)}")
-                    rk = F.col(f"r{k}")
-                    aggs += [
-                        F.sum(F.when(b, rk * x[j]).otherwise(F.lit(0.0))).alias(f"g{k}_{j}")
-                        for j in range(dim)
-                    ]
-                row = data.select(*cols).agg(*aggs).collect()[0]
-                for k in active:
-                    tr = trajectories[k]
-                    n = int(row[f"n{fr_values.index(tr.fraction)}"])
-                    tr.apply(t, n, [row[f"g{k}_{j}"] or 0.0 for j in range(dim)])
+                w = np.array([trajectories[k].w for k in active], dtype=float).reshape(len(active), dim)
+                owner = [fr_values.index(trajectories[k].fraction) for k in active]
+                size = len(active) * dim + len(fr_values)
+                direct = partitions * size <= DIRECT_SUM_VALUES
+                grads, counts = _gradient_sums(data, dim, w, owner, fr_values, seed, t, direct)
+                for row, k in enumerate(active):
+                    n = int(round(counts[owner[row]]))
+                    trajectories[k].apply(t, n, grads[row].tolist())
             if t in snap_at:
                 for tr in trajectories:
                     tr.snapshots[t] = list(tr.w)

@@ -13,11 +13,12 @@ import time
 from dataclasses import dataclass
 from typing import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from verdant.functions.columns import dot
 from verdant.operators.sgd import Fit, fit_sgd
 from verdant.schema import DEFAULT_SEED, GRID_FRACTIONS, GRID_ITERATIONS, GRID_STEPS
 
@@ -45,18 +46,48 @@ class Candidate:
 
 
 def evaluate_candidates(validation: DataFrame, fits: Sequence[Fit], vector: str = "scaled") -> list[Candidate]:
-    """Confusion counts of every candidate in one aggregation over the validation rows."""
-    y = F.col("label")
-    aggs = [F.count_if(y == 1).alias("P"), F.count_if(y == 0).alias("N")]
-    for c, fit in enumerate(fits):
-        m = dot(vector, fit.weights)
-        aggs += [
-            F.count_if((m > 0) & (y == 1)).alias(f"tp{c}"),
-            F.count_if(~(m > 0) & (y == 0)).alias(f"tn{c}"),
-        ]
-    row = validation.agg(*aggs).collect()[0]
+    """Confusion counts of every candidate in one pass over the validation rows.
+
+    Each partition scores its rows against all candidates with one matrix
+    product and emits 2 + 2C partial counts; a keyed sum adds them up.
+    """
+    w = np.array([f.weights for f in fits], dtype=float)
+    c_count = len(fits)
+    dim = w.shape[1] if c_count else 0
+    size = 2 + 2 * c_count
+
+    def partial_counts(batches):
+        out = np.zeros(size)
+        for b in batches:
+            rows = b.num_rows
+            if rows == 0:
+                continue
+            x = b.column("_x").flatten().to_numpy(zero_copy_only=False).reshape(rows, dim)
+            y = b.column("_y").to_numpy(zero_copy_only=False)
+            pos = y == 1
+            neg = y == 0
+            hit = (x @ w.T) > 0
+            out[0] += pos.sum()
+            out[1] += neg.sum()
+            out[2::2] += (hit & pos[:, None]).sum(axis=0)
+            out[3::2] += (~hit & neg[:, None]).sum(axis=0)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(np.arange(size, dtype=np.int32)), pa.array(out)], names=["i", "v"]
+        )
+
+    rows = (
+        validation.select(F.col(vector).alias("_x"), F.col("label").cast("double").alias("_y"))
+        .mapInArrow(partial_counts, "i int, v double")
+        .groupBy("i")
+        .agg(F.sum("v").alias("v"))
+        .collect()
+    )
+    total = np.zeros(size)
+    for r in rows:
+        total[r["i"]] = r["v"]
+    p, n = int(round(total[0])), int(round(total[1]))
     return [
-        Candidate(c, fit, int(row[f"tp{c}"]), int(row[f"tn{c}"]), int(row["P"]), int(row["N"]))
+        Candidate(c, fit, int(round(total[2 + 2 * c])), int(round(total[3 + 2 * c])), p, n)
         for c, fit in enumerate(fits)
     ]
 

@@ -428,10 +428,7 @@ def grid_search_probability_auc(spark: SparkSession, data_dir: str) -> DataFrame
     fits = training.fit_all_candidates(p)
     val = p.split("validation")
     tuning.require_both_classes(tuning.evaluate_candidates(val, fits[:1]))
-    margins = F.array(*[_margin(f.weights) for f in fits])
-    per = val.select("label", F.posexplode(margins).alias("grid_pos", "margin")).withColumn(
-        "probability", sigmoid(F.col("margin"))
-    )
+    per = evaluation.candidate_probabilities(val, [f.weights for f in fits])
     aucs = evaluation.probability_auc(per, ["grid_pos"])
     grid = tuning.candidates_frame(spark, [tuning.Candidate(i, f, 0, 0, 0, 0) for i, f in enumerate(fits)])
     out = grid.select("grid_pos", "num_iterations", "step_size", "mini_batch_fraction").join(
@@ -441,12 +438,6 @@ def grid_search_probability_auc(spark: SparkSession, data_dir: str) -> DataFrame
     return out.withColumn("best", F.row_number().over(w) == 1)
 
 
-def _margin(weights):
-    from verdant.functions.columns import dot
-
-    return dot("scaled", weights)
-
-
 def compare_default_and_tuned(spark: SparkSession, data_dir: str) -> DataFrame:
     p = prepared(spark, data_dir)
     default = training.fit_model(p)
