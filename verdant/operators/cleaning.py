@@ -71,8 +71,8 @@ def validate_labeled(pages: DataFrame) -> DataFrame:
     )
 
 
-def clean_labeled(pages: DataFrame) -> DataFrame:
-    """Valid judged rows as url, page_id, category, features[14], label."""
+def clean_labeled(pages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Valid judged rows as url, page_id, category, features[14], label (plus ``keep`` columns)."""
     r = with_reason(pages, labeled=True).where(F.col("reason").isNull())
     return r.select(
         unquote("url").alias("url"),
@@ -80,10 +80,11 @@ def clean_labeled(pages: DataFrame) -> DataFrame:
         unquote("category").alias("category"),
         features_array([F.col(c) for c in FEATURES]).alias("features"),
         label_value("label").alias("label"),
+        *keep,
     )
 
 
-def clean_unlabeled(pages: DataFrame) -> DataFrame:
+def clean_unlabeled(pages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Valid crawled rows: fetch_id, url, page_id, category, features[14], fetched_at, landed_at."""
     r = with_reason(pages, labeled=False).where(F.col("reason").isNull())
     return r.select(
@@ -94,6 +95,7 @@ def clean_unlabeled(pages: DataFrame) -> DataFrame:
         features_array([F.col(c) for c in FEATURES]).alias("features"),
         "fetched_at",
         "landed_at",
+        *keep,
     )
 
 

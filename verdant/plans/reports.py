@@ -336,14 +336,34 @@ def auc_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def learned_evergreen_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Probabilities of evergreen for test rows from a classifier learned on the train split."""
-    from verdant.operators.learned import fit_text_and_features, score_probability
+def judged_with_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean judged rows plus ``_text``, the lower-cased title and body of the page."""
+    from verdant.operators.learned import page_text
 
-    p = prepared(spark, data_dir, scale_on="train")
     raw = labeled_pages(spark, data_dir)
-    model = fit_text_and_features(p, raw)
-    return score_probability(model, p.split("test"))
+    return cleaning.clean_labeled(raw.withColumn("_text", page_text()), keep=["_text"])
+
+
+def learned_evergreen_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probability of evergreen for each test row from a text-and-features model fitted on train."""
+    from verdant.operators import learned
+
+    p = training.prepare(judged_with_text(spark, data_dir), scale_on="train")
+    model = learned.fit(p.split("train"))
+    return learned.probability(model, p.split("test")).select("url", "probability")
+
+
+def learned_score_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Evergreen probability of every distinct crawled fetch from the text-and-features model."""
+    from verdant.operators import learned
+    from verdant.operators.learned import page_text
+
+    p = training.prepare(judged_with_text(spark, data_dir), scale_on="all")
+    model = learned.fit(p.examples)
+    feed = cleaning.clean_unlabeled(unlabeled_pages(spark, data_dir).withColumn("_text", page_text()), keep=["_text"])
+    per_fetch = feed.dropDuplicates(["fetch_id"])
+    rows = training.scale(training.encode_scoring(per_fetch, p.dictionary), p.stats)
+    return learned.probability(model, rows).select("fetch_id", "page_id", "url", "probability")
 
 
 # ---------------------------------------------------------------- tuning
