@@ -122,3 +122,15 @@ def prediction_line(url: str | Column, prediction: str | Column) -> Column:
 
 def array_of(values: Sequence[Column]) -> Column:
     return F.array(*values) if values else F.array().cast("array<double>")
+
+
+def utc_day(ts: str | Column) -> Column:
+    """The UTC calendar day of a timestamp, whatever the session time zone."""
+    days = F.floor(F.unix_micros(col(ts)) / F.lit(86_400_000_000)).cast("int")
+    return F.date_from_unix_date(days)
+
+
+def utc_hour(ts: str | Column) -> Column:
+    """A timestamp truncated to its UTC hour, whatever the session time zone."""
+    hour = F.lit(3_600_000_000)
+    return F.timestamp_micros(F.floor(F.unix_micros(col(ts)) / hour) * hour)

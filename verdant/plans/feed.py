@@ -25,6 +25,51 @@ QUANTILE_ACCURACY = 10_000
 DISTINCT_RSD = 0.01
 
 
+# The de-duplicated feed in SQL over a view named unlabeled_pages.
+DEDUPE_REDELIVERIES_SQL = """
+SELECT fetch_id,
+       arg_min(url, landed_at) AS url,
+       arg_min(page_id, landed_at) AS page_id,
+       arg_min(fetched_at, landed_at) AS fetched_at,
+       min(landed_at) AS first_landed_at,
+       count(*) AS deliveries
+FROM unlabeled_pages
+GROUP BY fetch_id
+"""
+
+# Distinct fetches per host in SQL; the two host reports filter this.
+_HOST_FETCHES_SQL = """
+WITH per_fetch AS (
+  SELECT fetch_id, any_value(replace(url, '"', '')) AS u, any_value(page_id) AS page_id
+  FROM unlabeled_pages GROUP BY fetch_id
+), hosts AS (
+  SELECT lower(CASE WHEN strpos(u, '://') > 0
+                    THEN regexp_extract(substr(u, strpos(u, '://') + 3), '^[^/?]*')
+                    ELSE u END) AS host,
+         page_id
+  FROM per_fetch
+), counts AS (
+  SELECT host, count(*) AS fetches, count(DISTINCT page_id) AS pages FROM hosts GROUP BY host
+)
+"""
+
+# The 20 hosts with most distinct fetches, in SQL.
+TOP_HOSTS_BY_FETCHES_SQL = _HOST_FETCHES_SQL + """
+SELECT CAST(row_number() OVER (ORDER BY fetches DESC, host) AS INTEGER) AS rank,
+       host, fetches, pages, fetches / (SELECT sum(fetches) FROM counts) AS share
+FROM counts
+ORDER BY fetches DESC, host
+LIMIT 20
+"""
+
+# Hosts with at least one percent of the distinct fetches, exact counts, in SQL.
+HEAVY_HOSTS_SQL = _HOST_FETCHES_SQL + """
+SELECT host, fetches AS approx_fetches
+FROM counts
+WHERE fetches >= 0.01 * (SELECT sum(fetches) FROM counts)
+"""
+
+
 def first_deliveries(feed: DataFrame) -> DataFrame:
     """One row per fetch_id: its values, first landed_at and number of deliveries."""
     return feed.groupBy("fetch_id").agg(

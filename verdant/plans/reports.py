@@ -105,6 +105,17 @@ def conflicting_label_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     return g.where((F.col("positives") > 0) & (F.col("positives") < F.col("rows")))
 
 
+# Judged rows equal in all 20 columns (NULLs equal), in SQL over a view named labeled_pages.
+DUPLICATE_LABELED_ROWS_SQL = """
+SELECT url, page_id, label, fetched_at, count(*) AS copies
+FROM labeled_pages
+GROUP BY url, page_id, boilerplate, category, category_score, avg_link_len, link_ratio,
+         compression_ratio, embed_ratio, frame_based, html_ratio, image_ratio, is_news,
+         front_page, alnum_chars, link_count, url_words, spelling_ratio, label, fetched_at
+HAVING count(*) >= 2
+"""
+
+
 def duplicate_labeled_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judged rows delivered more than once, identical in every column."""
     return cleaning.duplicate_rows(

@@ -19,7 +19,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from verdant.functions.columns import host_of, sigmoid
+from verdant.functions.columns import host_of, sigmoid, utc_day
 from verdant.operators import cleaning
 from verdant.plans import training
 from verdant.plans.output import resumable_write, write_scored
@@ -261,7 +261,7 @@ def score_landing_days(
     run, so days may run in any order and any number of times.
     """
     p, w = default_model(spark, data_dir)
-    rows = clean_crawled(spark, data_dir).withColumn("landed_day", F.to_date("landed_at"))
+    rows = clean_crawled(spark, data_dir).withColumn("landed_day", utc_day("landed_at"))
     if days is not None:
         rows = rows.where(F.col("landed_day").isin([F.lit(d).cast("date") for d in days]))
     scored = training.score(rows, p, w, scaler="train")
