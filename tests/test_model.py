@@ -122,3 +122,19 @@ def test_class_auc_is_mean_of_rates(spark, small_dir):
         assert row["auc"] == pytest.approx((tp / pos + tn / neg) / 2)
     else:
         assert row["auc"] is None
+
+
+@pytest.mark.parametrize("scale_on", ["all", "train"])
+def test_grouped_statistics_match_direct_aggregation(spark, small_dir, scale_on):
+    from verdant.operators import features
+    from verdant.operators.sampling import assign_split
+
+    p = reports.prepared(spark, small_dir, scale_on)
+    enc = assign_split(features.encode(reports.clean_judged(spark, small_dir), p.dictionary))
+    basis = enc if scale_on == "all" else enc.where(F.col("split") == "train")
+    direct = features.fit_statistics(basis, p.dictionary.names())
+    for a, b in zip(direct.mean + direct.std, p.stats.mean + p.stats.std):
+        if a is None:
+            assert b is None
+        else:
+            assert b == pytest.approx(a, rel=1e-12, abs=1e-12)

@@ -10,6 +10,7 @@ projections with no join and no shuffle.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 from typing import Sequence
 
@@ -166,3 +167,66 @@ def scale_by_own_statistics(
     """Standardise a batch by statistics of the batch itself."""
     stats = fit_statistics(df, names, vector)
     return scale(df, stats, vector, out), stats
+
+
+def _category_moments(df: DataFrame, group: list[Column]) -> list:
+    """Per group: rows, and mean and population variance of each of the 14 numbers."""
+    x = F.col("features")
+    aggs = [F.count(F.lit(1)).alias("n")]
+    for j in range(len(FEATURES)):
+        aggs += [F.avg(x[j]).alias(f"m{j}"), F.var_pop(x[j]).alias(f"v{j}")]
+    return df.groupBy(*group).agg(*aggs).limit(2 * MAX_CATEGORIES + 1).collect()
+
+
+def _combine(parts: list[tuple[int, float, float]]) -> tuple[float | None, float | None]:
+    """Mean and sample std of a union of groups given (n, mean, population variance) per group."""
+    n = sum(p[0] for p in parts)
+    if n == 0:
+        return None, None
+    mean = sum(p[0] * p[1] for p in parts) / n
+    m2 = sum(p[0] * p[2] + p[0] * (p[1] - mean) ** 2 for p in parts)
+    return mean, (math.sqrt(m2 / (n - 1)) if n > 1 else None)
+
+
+def fit_dictionary_and_statistics(
+    clean: DataFrame, basis: Column | None = None
+) -> tuple[Dictionary, Statistics]:
+    """The category dictionary over all rows and the statistics over ``basis`` rows, in one pass.
+
+    One aggregation per (category, in-basis) group yields its row count
+    and the mean and variance of the 14 numbers; the driver merges the
+    groups (Chan's parallel formulas).  An indicator's mean is n_k / n and
+    its sample variance n_k (n - n_k) / (n (n - 1)), so the K indicator
+    positions need no per-row work at all.
+    """
+    flag = (F.coalesce(basis, F.lit(False)) if basis is not None else F.lit(True)).alias("_in")
+    rows = _category_moments(clean.withColumn("_in", flag), [F.col("category"), F.col("_in")])
+    categories = sorted({r["category"] for r in rows})
+    if len(categories) > MAX_CATEGORIES:
+        raise ValueError(f"more than {MAX_CATEGORIES} categories: too many for dense indicators")
+    dictionary = Dictionary(tuple(categories))
+    return dictionary, _statistics([r for r in rows if r["_in"]], dictionary)
+
+
+def statistics_by_category(df: DataFrame, dictionary: Dictionary) -> Statistics:
+    """Statistics of the encoded vectors of ``df`` (dictionary indicators, then the 14 numbers)."""
+    return _statistics(_category_moments(df, [F.col("category")]), dictionary)
+
+
+def _statistics(rows: list, dictionary: Dictionary) -> Statistics:
+    n = sum(r["n"] for r in rows)
+    counts = {}
+    for r in rows:
+        counts[r["category"]] = counts.get(r["category"], 0) + r["n"]
+    means: list[float | None] = []
+    stds: list[float | None] = []
+    for c in dictionary.categories:
+        k = counts.get(c, 0)
+        means.append(k / n if n else None)
+        stds.append(math.sqrt(k * (n - k) / (n * (n - 1))) if n > 1 else None)
+    for j in range(len(FEATURES)):
+        parts = [(r["n"], r[f"m{j}"], r[f"v{j}"]) for r in rows if r["n"] and r[f"m{j}"] is not None]
+        m, s = _combine(parts)
+        means.append(m)
+        stds.append(s)
+    return Statistics(tuple(dictionary.names()), tuple(means), tuple(stds), n)

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 TEXT_FEATURES = 1 << 16
 MIN_DOC_FREQ = 2
 REG_PARAM = 0.02
-MAX_ITER = 40
+MAX_ITER = 25
 
 
 def page_text(boilerplate: str = "boilerplate") -> F.Column:

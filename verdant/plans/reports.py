@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from verdant.functions.columns import sigmoid, unquote
 from verdant.operators import cleaning, evaluation, tuning
-from verdant.operators.features import dictionary_table, fit_statistics
+from verdant.operators.features import dictionary_table, statistics_by_category
 from verdant.operators.sampling import split_assignment as assign_urls
 from verdant.operators.sampling import split_counts as count_splits
 from verdant.operators.sgd import fit_sgd
@@ -209,9 +209,9 @@ def scale_labeled_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scale_scoring_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     p = prepared(spark, data_dir)
-    enc = training.encode_scoring(clean_crawled(spark, data_dir), p.dictionary)
-    stats = fit_statistics(enc, p.dictionary.names())
-    return training.scale(enc, stats).select("fetch_id", "url", "scaled")
+    rows = clean_crawled(spark, data_dir)
+    stats = statistics_by_category(rows, p.dictionary)
+    return training.scale(training.encode_scoring(rows, p.dictionary), stats).select("fetch_id", "url", "scaled")
 
 
 def split_assignment(spark: SparkSession, data_dir: str) -> DataFrame:

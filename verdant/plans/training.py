@@ -23,10 +23,11 @@ from verdant.operators.features import (
     Statistics,
     encode,
     fit_dictionary,
-    fit_statistics,
+    fit_dictionary_and_statistics,
     scale,
+    statistics_by_category,
 )
-from verdant.operators.sampling import assign_split
+from verdant.operators.sampling import assign_split, split_of
 from verdant.operators.sgd import Fit, fit_grid, fit_sgd
 from verdant.schema import (
     DEFAULT_FRACTION,
@@ -70,10 +71,9 @@ def prepare(
     split (the classic job's choice); ``'train'`` fits them on the train
     split only, so held-out rows do not leak into scaling.
     """
-    dictionary = fit_dictionary(clean)
+    basis = None if scale_on == "all" else split_of(key, seed) == F.lit("train")
+    dictionary, stats = fit_dictionary_and_statistics(clean, basis)
     encoded = assign_split(encode(clean, dictionary), key, seed)
-    basis = encoded if scale_on == "all" else encoded.where(F.col("split") == "train")
-    stats = fit_statistics(basis, dictionary.names())
     examples = scale(encoded, stats)
     return Prepared(examples, dictionary, stats, seed, key)
 
@@ -165,7 +165,7 @@ def score(
     """
     encoded = encode_scoring(rows, prepared.dictionary)
     if scaler == "batch":
-        stats = fit_statistics(encoded, prepared.dictionary.names())
+        stats = statistics_by_category(rows, prepared.dictionary)
     else:
         stats = prepared.stats
     scored = predict(scale(encoded, stats), weights)
