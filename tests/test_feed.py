@@ -104,3 +104,18 @@ def test_drift_matches_pandas(spark, small_dir):
             assert got[c]["shift"] == pytest.approx((sc[c].mean() - lab[c].mean()) / sd)
         else:
             assert got[c]["shift"] is None
+
+
+def test_category_label_balance(spark, data_dir):
+    got = reports.category_label_balance(spark, data_dir).toPandas()
+    _same(got, _duck(data_dir, reports.CATEGORY_LABEL_BALANCE_SQL), ["category"])
+
+
+def test_conflicting_label_urls(spark, data_dir):
+    got = reports.conflicting_label_urls(spark, data_dir).toPandas()
+    _same(got, _duck(data_dir, reports.CONFLICTING_LABEL_URLS_SQL), ["url"])
+
+
+def test_input_row_counts(spark, data_dir):
+    got = reports.input_row_counts(spark, data_dir).toPandas()
+    _same(got, _duck(data_dir, reports.INPUT_ROW_COUNTS_SQL), ["table_name"])

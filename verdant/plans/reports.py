@@ -50,6 +50,54 @@ def default_model(spark: SparkSession, data_dir: str) -> tuple[Prepared, list[fl
 
 # ---------------------------------------------------------- data quality
 
+# Row validity in DuckDB SQL, the same rules as operators.cleaning: a
+# feature is the missing mark or a finite decimal once quotes are removed
+# and surrounding white space trimmed; a category is non-empty; a label
+# is exactly 0 or 1.
+_SQL_NUMBER = (
+    "({c} IS NOT NULL AND (replace({c}, '\"', '') = '?' OR coalesce(regexp_full_match("
+    "regexp_replace(replace({c}, '\"', ''), '^\\s+|\\s+$', '', 'g'), "
+    "'[+-]?[0-9]+(\\.[0-9]*)?([eE][+-]?[0-9]+)?') AND isfinite(TRY_CAST(regexp_replace("
+    "replace({c}, '\"', ''), '^\\s+|\\s+$', '', 'g') AS DOUBLE)), false)))"
+)
+VALID_ROW_SQL = " AND ".join(
+    ["coalesce(replace(category, '\"', '') <> '', false)"] + [_SQL_NUMBER.format(c=c) for c in FEATURES]
+)
+VALID_LABEL_SQL = "coalesce(replace(label, '\"', '') IN ('0', '1'), false)"
+
+# Evergreen and ephemeral counts per category of valid judged rows, in SQL.
+CATEGORY_LABEL_BALANCE_SQL = f"""
+WITH clean AS (
+  SELECT replace(category, '"', '') AS category, CAST(replace(label, '"', '') AS INTEGER) AS label
+  FROM labeled_pages WHERE {VALID_ROW_SQL} AND {VALID_LABEL_SQL}
+)
+SELECT category, count(*) AS rows, count_if(label = 1) AS positives, count_if(label = 0) AS negatives,
+       count_if(label = 1) / count(*) AS positive_share
+FROM clean GROUP BY category
+"""
+
+# Urls of valid judged rows carrying both labels, in SQL.
+CONFLICTING_LABEL_URLS_SQL = f"""
+WITH clean AS (
+  SELECT replace(url, '"', '') AS url, CAST(replace(label, '"', '') AS INTEGER) AS label
+  FROM labeled_pages WHERE {VALID_ROW_SQL} AND {VALID_LABEL_SQL}
+)
+SELECT url, count(*) AS rows, count_if(label = 1) AS positives
+FROM clean GROUP BY url HAVING count_if(label = 1) > 0 AND count_if(label = 0) > 0
+"""
+
+# Raw, valid and distinct-url counts of both tables, in SQL.
+INPUT_ROW_COUNTS_SQL = f"""
+SELECT 'labeled_pages' AS table_name, (SELECT count(*) FROM labeled_pages) AS total_rows,
+       count(*) AS valid_rows, count(DISTINCT replace(url, '"', '')) AS distinct_urls
+FROM labeled_pages WHERE {VALID_ROW_SQL} AND {VALID_LABEL_SQL}
+UNION ALL
+SELECT 'unlabeled_pages', (SELECT count(*) FROM unlabeled_pages),
+       count(*), count(DISTINCT replace(url, '"', ''))
+FROM unlabeled_pages WHERE {VALID_ROW_SQL}
+"""
+
+
 
 def validate_labeled_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each judged row marked valid or not, with the first rule it breaks; invalid rows are quarantined."""
