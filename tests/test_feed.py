@@ -119,3 +119,13 @@ def test_conflicting_label_urls(spark, data_dir):
 def test_input_row_counts(spark, data_dir):
     got = reports.input_row_counts(spark, data_dir).toPandas()
     _same(got, _duck(data_dir, reports.INPUT_ROW_COUNTS_SQL), ["table_name"])
+
+
+def test_split_counts(spark, data_dir):
+    got = reports.split_counts(spark, data_dir).toPandas()
+    _same(got, _duck(data_dir, reports.SPLIT_COUNTS_SQL), ["split"])
+
+
+def test_missing_value_profile(spark, data_dir):
+    got = reports.missing_value_profile(spark, data_dir).toPandas()
+    _same(got, _duck(data_dir, reports.MISSING_VALUE_PROFILE_SQL), ["table_name", "feature"])

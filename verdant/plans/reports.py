@@ -195,6 +195,36 @@ def category_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return g.where(F.size("variants") >= 2)
 
 
+# Rows of valid judged rows per split, every split present, in SQL.  The
+# split hash is the first 8 hex digits of md5('split:42:' || url) / 2^32.
+SPLIT_COUNTS_SQL = f"""
+WITH clean AS (
+  SELECT replace(url, '"', '') AS url, CAST(replace(label, '"', '') AS INTEGER) AS label
+  FROM labeled_pages WHERE {VALID_ROW_SQL} AND {VALID_LABEL_SQL}
+), hashed AS (
+  SELECT label, ('0x' || substr(md5('split:42:' || url), 1, 8))::UBIGINT / 4294967296.0 AS u FROM clean
+), split AS (
+  SELECT label, CASE WHEN u < 0.8 THEN 'train' WHEN u < 0.9 THEN 'validation' ELSE 'test' END AS split
+  FROM hashed
+), names AS (
+  SELECT * FROM (VALUES ('train'), ('validation'), ('test')) AS t(split)
+)
+SELECT names.split, count(label) AS rows, count_if(label = 1) AS positives, count_if(label = 0) AS negatives
+FROM names LEFT JOIN split USING (split)
+GROUP BY names.split
+"""
+
+# Missing marks, junk values and nulls per table and raw feature column, in SQL.
+MISSING_VALUE_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS feature, count(*) AS rows, "
+    f"count_if({c} IS NOT NULL AND replace({c}, '\"', '') = '?') AS missing, "
+    f"count_if({c} IS NOT NULL AND replace({c}, '\"', '') <> '?' AND NOT {_SQL_NUMBER.format(c=c)}) AS invalid, "
+    f"count_if({c} IS NULL) AS nulls FROM {t}"
+    for t in ("labeled_pages", "unlabeled_pages")
+    for c in FEATURES
+)
+
+
 # -------------------------------------------------------------- features
 
 
