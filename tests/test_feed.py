@@ -129,3 +129,8 @@ def test_split_counts(spark, data_dir):
 def test_missing_value_profile(spark, data_dir):
     got = reports.missing_value_profile(spark, data_dir).toPandas()
     _same(got, _duck(data_dir, reports.MISSING_VALUE_PROFILE_SQL), ["table_name", "feature"])
+
+
+def test_category_dictionary(spark, data_dir):
+    got = reports.category_dictionary(spark, data_dir).toPandas()
+    _same(got, _duck(data_dir, reports.CATEGORY_DICTIONARY_SQL), ["idx"])

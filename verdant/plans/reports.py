@@ -214,6 +214,16 @@ FROM names LEFT JOIN split USING (split)
 GROUP BY names.split
 """
 
+# Distinct categories of valid judged rows numbered by code point, in SQL.
+CATEGORY_DICTIONARY_SQL = f"""
+WITH clean AS (
+  SELECT replace(category, '"', '') AS category
+  FROM labeled_pages WHERE {VALID_ROW_SQL} AND {VALID_LABEL_SQL}
+)
+SELECT category, CAST(row_number() OVER (ORDER BY category) - 1 AS INTEGER) AS idx, count(*) AS rows
+FROM clean GROUP BY category
+"""
+
 # Missing marks, junk values and nulls per table and raw feature column, in SQL.
 MISSING_VALUE_PROFILE_SQL = "\nUNION ALL\n".join(
     f"SELECT '{t}' AS table_name, '{c}' AS feature, count(*) AS rows, "
