@@ -138,3 +138,24 @@ def test_grouped_statistics_match_direct_aggregation(spark, small_dir, scale_on)
             assert b is None
         else:
             assert b == pytest.approx(a, rel=1e-12, abs=1e-12)
+
+
+def test_calibration_and_binned_auc_on_test_split(spark, small_dir):
+    pred = evaluation.with_probability(
+        training.labeled_predictions(*reports.default_model(spark, small_dir))
+    ).where(F.col("split") == "test")
+    rows = [(r["probability"], r["label"]) for r in pred.collect()]
+    got = {r["bin"]: r for r in evaluation.calibration(pred).collect()}
+    bins = {}
+    for prob, y in rows:
+        bins.setdefault(min(int(math.floor(prob * 10)), 9), []).append((prob, y))
+    assert set(got) == set(bins)
+    for b, members in bins.items():
+        assert got[b]["rows"] == len(members)
+        assert got[b]["mean_probability"] == pytest.approx(sum(p for p, _ in members) / len(members))
+        assert got[b]["evergreen_rate"] == pytest.approx(sum(y for _, y in members) / len(members))
+    pos = [p for p, y in rows if y == 1]
+    neg = [p for p, y in rows if y == 0]
+    if pos and neg:
+        exact = sum(1.0 if a > b else 0.5 if a == b else 0.0 for a in pos for b in neg) / (len(pos) * len(neg))
+        assert evaluation.binned_auc(pred) == pytest.approx(exact, rel=0.005)
