@@ -119,3 +119,26 @@ def test_landing_day_rerun_replaces_only_that_day(spark, small_dir, scratch_dir)
     again = scoring.score_landing_days(spark, small_dir, table, [day])
     assert sorted(map(tuple, again.select("landed_day", *scoring.SCORED_COLUMNS).collect())) == rows
     assert again.where(F.col("landed_day") == day).count() >= 1
+
+
+def test_flips_and_agreement_on_tables(spark, odd_dir):
+    per_fetch = scoring.fetch_probabilities(spark, odd_dir)
+    rows = [r.asDict() for r in per_fetch.select("fetch_id", "page_id", "url", "fetched_at", "prediction").collect()]
+    got = {
+        r["page_id"]: (r["url"], r["fetches"], r["flips"], r["first_prediction"], r["last_prediction"])
+        for r in scoring.flips(per_fetch).collect()
+    }
+    assert got == _brute_flips(rows)
+    agreement = {r["url"]: tuple(r)[1:] for r in scoring.feed_label_agreement(spark, odd_dir).collect()}
+    from verdant.plans.reports import clean_judged
+
+    labels = {}
+    for r in clean_judged(spark, odd_dir).collect():
+        n, e = labels.get(r["url"], (0, 0))
+        labels[r["url"]] = (n + 1, e + (r["label"] == 1))
+    fetches = {}
+    for r in rows:
+        n, e = fetches.get(r["url"], (0, 0))
+        fetches[r["url"]] = (n + 1, e + (r["prediction"] == 1))
+    want = {u: (*fetches[u], *labels[u]) for u in fetches if u in labels}
+    assert agreement == want
