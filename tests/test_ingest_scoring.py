@@ -142,3 +142,31 @@ def test_flips_and_agreement_on_tables(spark, odd_dir):
         fetches[r["url"]] = (n + 1, e + (r["prediction"] == 1))
     want = {u: (*fetches[u], *labels[u]) for u in fetches if u in labels}
     assert agreement == want
+
+
+def test_page_verdicts_and_host_shares_on_tables(spark, odd_dir):
+    per_fetch = scoring.fetch_probabilities(spark, odd_dir)
+    rows = [r.asDict() for r in per_fetch.select("fetch_id", "page_id", "url", "fetched_at", "prediction").collect()]
+    assert len({r["fetch_id"] for r in rows}) == len(rows)
+    latest = {}
+    for r in rows:
+        key = (r["fetched_at"], r["fetch_id"])
+        best = latest.get(r["page_id"])
+        if best is None or key > (best[0]["fetched_at"], best[0]["fetch_id"]):
+            latest[r["page_id"]] = (r, (best[1] if best else 0) + 1)
+        else:
+            latest[r["page_id"]] = (best[0], best[1] + 1)
+    got = {r["page_id"]: r.asDict() for r in scoring.latest_per_page(per_fetch).collect()}
+    assert set(got) == set(latest)
+    for pid, (r, n) in latest.items():
+        g = got[pid]
+        assert (g["fetch_id"], g["url"], g["prediction"], g["fetches"]) == (r["fetch_id"], r["url"], r["prediction"], n)
+    hosts = {}
+    for r in rows:
+        u = r["url"].replace('"', "")
+        h = (u.split("://", 1)[1] if "://" in u else u)
+        h = h.split("/", 1)[0].split("?", 1)[0].lower() if "://" in u else u.lower()
+        n, e = hosts.get(h, (0, 0))
+        hosts[h] = (n + 1, e + (r["prediction"] == 1))
+    share = {r["host"]: (r["fetches"], r["evergreen"]) for r in scoring.host_share(per_fetch).collect()}
+    assert share == hosts
