@@ -86,26 +86,42 @@ def dedupe_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     return first_deliveries(unlabeled_pages(spark, data_dir))
 
 
+def _per_host(feed: DataFrame) -> DataFrame:
+    per_fetch = feed.select("fetch_id", "url", "page_id").dropDuplicates(["fetch_id"])
+    return per_fetch.withColumn("host", host_of(unquote("url")))
+
+
 def host_fetches(feed: DataFrame) -> DataFrame:
     """host, fetches, pages over distinct fetch_ids of the raw feed."""
-    per_fetch = feed.select("fetch_id", "url", "page_id").dropDuplicates(["fetch_id"])
-    return per_fetch.withColumn("host", host_of(unquote("url"))).groupBy("host").agg(
+    return _per_host(feed).groupBy("host").agg(
         F.count(F.lit(1)).alias("fetches"), F.count_distinct("page_id").alias("pages")
     )
 
 
 def top_hosts(feed: DataFrame, k: int = 20) -> DataFrame:
-    """The k hosts with most distinct fetches, ties by host, with their share of all fetches."""
-    hosts = host_fetches(feed)
-    total = hosts.agg(F.sum("fetches").alias("total"))
-    top = hosts.orderBy(F.col("fetches").desc(), F.col("host").asc()).limit(k)
-    w = Window.orderBy(F.col("fetches").desc(), F.col("host").asc())
-    return top.crossJoin(total).select(
-        F.row_number().over(w).cast("int").alias("rank"),
-        "host",
-        "fetches",
-        "pages",
-        (F.col("fetches") / F.col("total")).alias("share"),
+    """The k hosts with most distinct fetches, ties by host, with their share of all fetches.
+
+    Fetches are first counted per (host, page_id), which spreads a hot host
+    over its pages. ``GROUP BY ROLLUP(host)`` over those pairs then yields
+    the per-host rows and the grand total in one map-side combined
+    aggregation over one scan of the feed; a single top-(k+1) sort puts the
+    total row first and the k largest hosts after it, so the share is
+    computed on those k+1 rows alone.
+    """
+    pairs = _per_host(feed).groupBy("host", "page_id").agg(F.count(F.lit(1)).alias("n"))
+    rolled = pairs.rollup("host").agg(
+        F.grouping("host").alias("is_total"),
+        F.sum("n").alias("fetches"),
+        F.count("page_id").alias("pages"),
+    )
+    head = rolled.orderBy(F.col("is_total").desc(), F.col("fetches").desc(), F.col("host").asc()).limit(k + 1)
+    everything = Window.partitionBy()
+    order = Window.partitionBy("is_total").orderBy(F.col("fetches").desc(), F.col("host").asc())
+    total = F.max(F.when(F.col("is_total") == 1, F.col("fetches"))).over(everything)
+    return (
+        head.select("*", total.alias("total"), F.row_number().over(order).cast("int").alias("rank"))
+        .where(F.col("is_total") == 0)
+        .select("rank", "host", "fetches", "pages", (F.col("fetches") / F.col("total")).alias("share"))
     )
 
 
