@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import string
+from collections.abc import Iterator
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +15,9 @@ BLANKS = " \t\n\x0b\x0c\r"
 
 ROW = "_row"
 
+#: Broadcast at most so many windows or words at a time, about 60 MB; more are sent in further blocks.
+BLOCK_ROWS = 200_000
+
 
 def kept(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to the shared folder and read it back.
@@ -37,3 +43,16 @@ def count_words(text: Column) -> Column:
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+
+
+def words(text: Column) -> Column:
+    """Lower-case words of ASCII letters and digits and all characters beyond ASCII."""
+    parts = F.split(F.translate(text, string.ascii_uppercase, string.ascii_lowercase), r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+")
+    return F.coalesce(F.array_remove(parts, ""), F.array().cast("array<string>"))
+
+
+def blocks(df: DataFrame) -> Iterator[DataFrame]:
+    """``df`` in parts that are safe to broadcast."""
+    n = -(-df.count() // BLOCK_ROWS)
+    for i in range(n):
+        yield F.broadcast(df if n == 1 else df.where(F.pmod(F.xxhash64(*df.columns[:1]), F.lit(n)) == i))

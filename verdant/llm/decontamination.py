@@ -18,32 +18,14 @@ their own result.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from verdant.llm.common import kept, table
+from verdant.llm.common import blocks, kept, table, words
 
-#: Broadcast at most so many windows or words at a time, about 60 MB; more are sent in further blocks.
-BLOCK_ROWS = 200_000
-_UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _KEY = ("_k1", "_k2")
 
 
-def words(text: Column) -> Column:
-    """Lower-case words of ASCII letters and digits and all characters beyond ASCII."""
-    parts = F.split(F.translate(text, _UPPER, _LOWER), r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+")
-    return F.coalesce(F.array_remove(parts, ""), F.array().cast("array<string>"))
-
-
-def _blocks(df: DataFrame) -> Iterator[DataFrame]:
-    """``df`` in parts that are safe to broadcast."""
-    n = -(-df.count() // BLOCK_ROWS)
-    for i in range(n):
-        yield F.broadcast(df if n == 1 else df.where(F.pmod(F.xxhash64(*df.columns[:1]), F.lit(n)) == i))
-
-
 def _union(parts: list[DataFrame], otherwise: DataFrame) -> DataFrame:
     out = parts[0] if parts else otherwise.limit(0)
     for part in parts[1:]:
@@ -63,7 +45,7 @@ def _anchored(docs: DataFrame, windows: DataFrame) -> DataFrame:
     """``windows`` with the word that the fewest places in the corpus hold, and its first offset."""
     used = kept(windows.select(F.explode("window").alias("word")).distinct(), "item-words")
     spoken = docs.select(F.explode(words(F.col("text"))).alias("word"))
-    counts = [spoken.join(block, "word").groupBy("word").agg(F.count("*").alias("n")) for block in _blocks(used)]
+    counts = [spoken.join(block, "word").groupBy("word").agg(F.count("*").alias("n")) for block in blocks(used)]
     common = _union(counts, used.withColumn("n", F.lit(0).cast("long")))
     place = windows.select("window", "items", F.posexplode("window").alias("at", "word"))
     rarest = F.min(F.struct(F.coalesce("n", F.lit(0)).alias("n"), "word", "at"))
@@ -96,7 +78,7 @@ def find_items(docs: DataFrame, items: DataFrame, length: int = 13) -> DataFrame
     same = F.slice("w", F.greatest(start, F.lit(0)) + 1, F.size("window")) == F.col("window")
     found = [
         places.join(block, fits & same).select(*_KEY, F.struct(start.alias("start"), F.size("window").alias("length")).alias("span"), "items")
-        for block in _blocks(windows)
+        for block in blocks(windows)
     ]
     empty = spoken.select(*_KEY, F.struct(F.lit(0).alias("start"), F.lit(0).alias("length")).alias("span"), F.array(F.lit("")).alias("items"))
     hits = _union(found, empty).groupBy(*_KEY).agg(F.sort_array(F.collect_set("span")).alias("spans"), F.collect_set("items").alias("items"))
