@@ -125,7 +125,8 @@ def fit(texts: list[str], labels: list[int]) -> tuple[bytes, bytes, np.ndarray]
     if len(set(labels)) < 2:
         return None
     learn = lambda rows: [train(w, size) for w, size in zip(typical_words([texts[i] for i in rows], [labels[i] for i in rows]), (ORDINARY_BYTES, TOXIC_BYTES))]
-    halves = [range(k, len(texts), 2) for k in (0, 1)]
+    by_label = sorted(range(len(texts)), key=labels.__getitem__)
+    halves = [by_label[k::2] for k in (0, 1)]
     unseen = np.zeros((len(texts), 2 * len(GAINS)))
     for learned, judged in (halves, halves[::-1]):
         gains = Gains(*learn(learned))
@@ -150,7 +151,7 @@ def score_toxicity(docs: DataFrame, model: tuple[bytes, bytes, np.ndarray] | Non
         gains = _gains(ordinary, toxic)
         for batch in batches:
             x = np.array([gains.features(t.as_py()) for t in batch.column(1)]).reshape(-1, 2 * len(GAINS))
-            score = 1 / (1 + np.exp(-(x @ weights[1:] + weights[0])))
+            score = 1 / (1 + np.exp(-np.clip(x @ weights[1:] + weights[0], -30, 30)))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(score)], names=["doc_id", "score"])
 
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, score double")
