@@ -159,3 +159,26 @@ def test_calibration_and_binned_auc_on_test_split(spark, small_dir):
     if pos and neg:
         exact = sum(1.0 if a > b else 0.5 if a == b else 0.0 for a in pos for b in neg) / (len(pos) * len(neg))
         assert evaluation.binned_auc(pred) == pytest.approx(exact, rel=0.005)
+
+
+def test_constant_feature_scales_to_zero_across_categories(spark):
+    from verdant.operators import features
+
+    rows = [(c, [0.1] * 14) for c in ("a", "b", "c") for _ in range(7)]
+    df = spark.createDataFrame(rows, "category string, features array<double>")
+    dictionary, stats = features.fit_dictionary_and_statistics(df)
+    assert stats.std[-14:] == (0.0,) * 14
+    scaled = features.scale(features.encode(df, dictionary), stats).first()["scaled"]
+    assert scaled[-14:] == [0.0] * 14
+
+
+def test_batch_statistics_cover_every_unseen_category(spark):
+    from verdant.operators import features
+
+    n = 20_002
+    df = spark.range(n).selectExpr("concat('c', id) as category", "transform(sequence(1, 14), j -> cast(id as double)) as features")
+    stats = features.statistics_by_category(df, features.Dictionary(("c5",)))
+    assert stats.rows == n
+    assert stats.mean[0] == pytest.approx(1 / n)
+    assert stats.mean[-1] == pytest.approx((n - 1) / 2)
+    assert stats.std[-1] == pytest.approx(math.sqrt(n * (n + 1) / 12))

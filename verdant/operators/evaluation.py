@@ -81,7 +81,7 @@ def probability_auc(
     bucket = F.lit(0)
     if buckets > 1:
         probs = [i / buckets for i in range(1, buckets)]
-        edges = sorted(set(ties.approxQuantile(score, probs, 0.001 / buckets)))
+        edges = sorted(set(ties.approxQuantile(score, probs, 0.25 / buckets)))
         bucket = _bucket_index(F.col(score), edges)
     b = ties.withColumn("bucket", bucket)
     totals = b.groupBy(*groups, "bucket").agg(F.sum("neg").alias("bucket_neg"))
@@ -160,19 +160,10 @@ def calibration(df: DataFrame, probability: str = "probability", label: str = "l
     )
 
 
-def rank_key(tp: Column, tn: Column, p: Column, n: Column) -> Column:
-    """TP * N + TN * P orders candidates exactly as class AUC does, without rounding."""
-    return tp * n + tn * p
-
-
-def score_column(c: str | Column) -> Column:
-    return col(c)
-
-
-def candidate_probabilities(
+def candidate_margins(
     df: DataFrame, weight_sets: Sequence[Sequence[float]], vector: str = "scaled", label: str = "label"
 ) -> DataFrame:
-    """grid_pos, label, probability: every row scored by every weight vector.
+    """grid_pos, label, margin: every row scored by every weight vector.
 
     One matrix product per Arrow batch scores a row against all candidates
     at once, instead of one generated expression per candidate.
@@ -187,16 +178,16 @@ def candidate_probabilities(
                 continue
             x = b.column("_x").flatten().to_numpy(zero_copy_only=False).reshape(rows, dim)
             y = b.column("_y").to_numpy(zero_copy_only=False)
-            p = 1.0 / (1.0 + np.exp(-(x @ w.T)))
+            margins = x @ w.T
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array(np.tile(np.arange(c_count, dtype=np.int32), rows)),
                     pa.array(np.repeat(y, c_count).astype(np.int32)),
-                    pa.array(p.reshape(-1)),
+                    pa.array(margins.reshape(-1)),
                 ],
-                names=["grid_pos", label, "probability"],
+                names=["grid_pos", label, "margin"],
             )
 
     return df.select(F.col(vector).alias("_x"), F.col(label).alias("_y")).mapInArrow(
-        scores, f"grid_pos int, {label} int, probability double"
+        scores, f"grid_pos int, {label} int, margin double"
     )

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from verdant.functions.columns import col
-from verdant.schema import FEATURES, MAX_CATEGORIES
+from verdant.schema import FEATURES
 
 
 @dataclass(frozen=True)
@@ -54,22 +54,11 @@ def dictionary_table(clean: DataFrame) -> DataFrame:
 
 
 def fit_dictionary(clean: DataFrame) -> Dictionary:
-    """Collect the distinct categories; fails when there are too many to encode densely."""
-    rows = (
-        clean.select("category").distinct().limit(MAX_CATEGORIES + 1).collect()
-    )
-    if len(rows) > MAX_CATEGORIES:
-        raise ValueError(f"more than {MAX_CATEGORIES} categories: too many for dense indicators")
+    """Collect the distinct categories, which become the positions of the encoded vectors."""
+    rows = clean.select("category").distinct().collect()
     return Dictionary(tuple(sorted(r["category"] for r in rows)))
 
 
-def dictionary_from_table(table: DataFrame) -> Dictionary:
-    rows = table.select("category", "idx").orderBy("idx").limit(MAX_CATEGORIES + 1).collect()
-    if len(rows) > MAX_CATEGORIES:
-        raise ValueError(f"more than {MAX_CATEGORIES} categories: too many for dense indicators")
-    return Dictionary(tuple(r["category"] for r in rows))
-
-
 def indicators(category: str | Column, dictionary: Dictionary) -> list[Column]:
     c = col(category)
     return [
@@ -125,7 +114,8 @@ def fit_statistics(df: DataFrame, names: Sequence[str], vector: str = "features"
     d = len(names)
     aggs = [F.count(F.lit(1)).alias("n")]
     for j in range(d):
-        aggs += [F.avg(x[j]).alias(f"m{j}"), F.stddev_samp(x[j]).alias(f"s{j}")]
+        std = F.when(F.min(x[j]) == F.max(x[j]), F.stddev_samp(x[j]) * 0).otherwise(F.stddev_samp(x[j]))
+        aggs += [F.avg(x[j]).alias(f"m{j}"), std.alias(f"s{j}")]
     row = df.agg(*aggs).collect()[0]
     return Statistics(
         tuple(names),
@@ -135,16 +125,6 @@ def fit_statistics(df: DataFrame, names: Sequence[str], vector: str = "features"
     )
 
 
-def statistics_from_table(table: DataFrame) -> Statistics:
-    rows = table.orderBy("pos").collect()
-    return Statistics(
-        tuple(r["name"] for r in rows),
-        tuple(r["mean"] for r in rows),
-        tuple(r["std"] for r in rows),
-        -1,
-    )
-
-
 def scaled_array(vector: str | Column, stats: Statistics) -> Column:
     """z = (x - mean) / std per position, 0.0 where std is 0 or NULL."""
     x = col(vector)
@@ -161,28 +141,25 @@ def scale(df: DataFrame, stats: Statistics, vector: str = "features", out: str =
     return df.withColumn(out, scaled_array(vector, stats))
 
 
-def scale_by_own_statistics(
-    df: DataFrame, names: Sequence[str], vector: str = "features", out: str = "scaled"
-) -> tuple[DataFrame, Statistics]:
-    """Standardise a batch by statistics of the batch itself."""
-    stats = fit_statistics(df, names, vector)
-    return scale(df, stats, vector, out), stats
-
-
 def _category_moments(df: DataFrame, group: list[Column]) -> list:
-    """Per group: rows, and mean and population variance of each of the 14 numbers."""
+    """Per group: rows, and mean, population variance, least and largest value of each of the 14 numbers."""
     x = F.col("features")
     aggs = [F.count(F.lit(1)).alias("n")]
     for j in range(len(FEATURES)):
-        aggs += [F.avg(x[j]).alias(f"m{j}"), F.var_pop(x[j]).alias(f"v{j}")]
-    return df.groupBy(*group).agg(*aggs).limit(2 * MAX_CATEGORIES + 1).collect()
+        aggs += [F.avg(x[j]).alias(f"m{j}"), F.var_pop(x[j]).alias(f"v{j}"), F.min(x[j]).alias(f"lo{j}"), F.max(x[j]).alias(f"hi{j}")]
+    return df.groupBy(*group).agg(*aggs).collect()
+
 
+def _combine(parts: list[tuple[int, float, float, float, float]]) -> tuple[float | None, float | None]:
+    """Mean and sample std of a union of groups given (n, mean, population variance, least, largest) per group.
 
-def _combine(parts: list[tuple[int, float, float]]) -> tuple[float | None, float | None]:
-    """Mean and sample std of a union of groups given (n, mean, population variance) per group."""
+    Equal values have a std of exactly 0, which rounding in the means would hide.
+    """
     n = sum(p[0] for p in parts)
     if n == 0:
         return None, None
+    if min(p[3] for p in parts) == max(p[4] for p in parts):
+        return parts[0][3], (0.0 if n > 1 else None)
     mean = sum(p[0] * p[1] for p in parts) / n
     m2 = sum(p[0] * p[2] + p[0] * (p[1] - mean) ** 2 for p in parts)
     return mean, (math.sqrt(m2 / (n - 1)) if n > 1 else None)
@@ -202,15 +179,17 @@ def fit_dictionary_and_statistics(
     flag = (F.coalesce(basis, F.lit(False)) if basis is not None else F.lit(True)).alias("_in")
     rows = _category_moments(clean.withColumn("_in", flag), [F.col("category"), F.col("_in")])
     categories = sorted({r["category"] for r in rows})
-    if len(categories) > MAX_CATEGORIES:
-        raise ValueError(f"more than {MAX_CATEGORIES} categories: too many for dense indicators")
     dictionary = Dictionary(tuple(categories))
     return dictionary, _statistics([r for r in rows if r["_in"]], dictionary)
 
 
 def statistics_by_category(df: DataFrame, dictionary: Dictionary) -> Statistics:
-    """Statistics of the encoded vectors of ``df`` (dictionary indicators, then the 14 numbers)."""
-    return _statistics(_category_moments(df, [F.col("category")]), dictionary)
+    """Statistics of the encoded vectors of ``df`` (dictionary indicators, then the 14 numbers).
+
+    All categories that the dictionary lacks form one group, so there is at most one more than it has.
+    """
+    known = F.when(F.col("category").isin(*dictionary.categories), F.col("category"))
+    return _statistics(_category_moments(df.withColumn("_known", known), [F.col("_known").alias("category")]), dictionary)
 
 
 def _statistics(rows: list, dictionary: Dictionary) -> Statistics:
@@ -225,7 +204,7 @@ def _statistics(rows: list, dictionary: Dictionary) -> Statistics:
         means.append(k / n if n else None)
         stds.append(math.sqrt(k * (n - k) / (n * (n - 1))) if n > 1 else None)
     for j in range(len(FEATURES)):
-        parts = [(r["n"], r[f"m{j}"], r[f"v{j}"]) for r in rows if r["n"] and r[f"m{j}"] is not None]
+        parts = [(r["n"], r[f"m{j}"], r[f"v{j}"], r[f"lo{j}"], r[f"hi{j}"]) for r in rows if r["n"] and r[f"m{j}"] is not None]
         m, s = _combine(parts)
         means.append(m)
         stds.append(s)

@@ -7,10 +7,10 @@ exists.  Writing fails when the target folder already exists, so a job
 never appends to or overwrites an earlier output by accident.
 
 ``resumable_write`` adds restart on top: every attempt writes a new
-sub-folder, and a small ``_COMPLETE`` folder naming the finished attempt
-is written last.  A restarted job that finds ``_COMPLETE`` returns the
-finished output untouched; one that does not simply writes a fresh
-attempt.  Partial attempts are never read, so no row is lost or doubled.
+sub-folder, and a small marker folder named for the attempt is written
+last.  A restarted job that finds a finished marker returns that attempt's
+output untouched; one that does not simply writes a fresh attempt with a
+marker of its own.  Partial attempts are never read, so no row is lost or doubled.
 """
 
 from __future__ import annotations
@@ -42,28 +42,20 @@ def write_scored(spark: SparkSession, scored: DataFrame, name: str, lines_path:
     return out
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(conf).exists(p)
-
-
 def completed_attempt(spark: SparkSession, out: str) -> str | None:
     """The finished attempt folder under ``out``, or None when no attempt finished."""
-    marker = f"{out}/{COMPLETE_MARKER}"
-    if not _exists(spark, f"{marker}/_SUCCESS"):
-        return None
-    names = [r["value"] for r in spark.read.text(marker).collect()]
-    return f"{out}/{names[0]}" if names else None
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{out}/{COMPLETE_MARKER}-*/_SUCCESS")
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path) or []
+    attempts = sorted(f.getPath().getParent().getName().removeprefix(f"{COMPLETE_MARKER}-") for f in found)
+    return f"{out}/{attempts[0]}" if attempts else None
 
 
 def resumable_write(spark: SparkSession, make: "callable", out: str) -> DataFrame:
     """Write ``make()`` under ``out`` unless a finished attempt is already there.
 
     Returns the finished table.  A stop at any point leaves either no
-    ``_COMPLETE`` marker (the next run writes a new attempt) or a marker
-    naming a fully committed attempt.
+    finished marker (the next run writes a new attempt) or one that names a
+    fully committed attempt.
     """
     done = completed_attempt(spark, out)
     if done is not None:
@@ -75,6 +67,6 @@ def resumable_write(spark: SparkSession, make: "callable", out: str) -> DataFram
     table = spark.read.parquet(f"{out}/{attempt}/table")
     write_lines(table, f"{out}/{attempt}/lines")
     spark.createDataFrame([(attempt,)], "value string").coalesce(1).write.mode("errorifexists").text(
-        f"{out}/{COMPLETE_MARKER}"
+        f"{out}/{COMPLETE_MARKER}-{attempt}"
     )
     return table

@@ -388,7 +388,8 @@ def _eval_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def auc_from_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     pred = _eval_predictions(spark, data_dir).where(F.col("split").isin("validation", "test"))
-    return evaluation.probability_auc(pred, ["split"])
+    # Probabilities rise with margins but round to 1.0 early, which would make ties.
+    return evaluation.probability_auc(pred, ["split"], "margin")
 
 
 def approx_auc_binned(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -547,8 +548,8 @@ def grid_search_probability_auc(spark: SparkSession, data_dir: str) -> DataFrame
     fits = training.fit_all_candidates(p)
     val = p.split("validation")
     tuning.require_both_classes(tuning.evaluate_candidates(val, fits[:1]))
-    per = evaluation.candidate_probabilities(val, [f.weights for f in fits])
-    aucs = evaluation.probability_auc(per, ["grid_pos"])
+    per = evaluation.candidate_margins(val, [f.weights for f in fits])
+    aucs = evaluation.probability_auc(per, ["grid_pos"], "margin")
     grid = tuning.candidates_frame(spark, [tuning.Candidate(i, f, 0, 0, 0, 0) for i, f in enumerate(fits)])
     out = grid.select("grid_pos", "num_iterations", "step_size", "mini_batch_fraction").join(
         F.broadcast(aucs), "grid_pos"

@@ -36,7 +36,6 @@ def scored_feed(spark: SparkSession, data_dir: str, scaler: str = "batch") -> Da
     """Every valid crawled row scored by the default model (re-deliveries included)."""
     p, w = default_model(spark, data_dir)
     rows = clean_crawled(spark, data_dir)
-    log.info("scoring %d rows", rows.count())
     return training.score(rows, p, w, scaler=scaler)
 
 

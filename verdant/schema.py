@@ -54,10 +54,6 @@ VALIDATION_SHARE = 0.1
 
 SPLITS = ("train", "validation", "test")
 
-# Dense vectors hold one indicator per category, so the dictionary must stay
-# small enough to be a model parameter.
-MAX_CATEGORIES = 10_000
-
 
 def grid() -> list[tuple[int, int, float, float]]:
     """All (grid_pos, num_iterations, step_size, mini_batch_fraction)."""
