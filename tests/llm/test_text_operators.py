@@ -86,6 +86,26 @@ def test_similar_lines_match_all_pairs(spark):
     assert got == [(i, j) for i, j in itertools.combinations(range(len(lines)), 2) if distance(lines[i], lines[j]) <= 2]
 
 
+def test_long_lines_may_differ_by_a_share_of_their_length(spark):
+    rng = random.Random(8)
+    lines = set()
+    for size in (16, 24, 60, 90):
+        for _ in range(4):
+            line = " ".join(words_of(rng, size, 900))
+            for _ in range(6):
+                for _ in range(rng.randint(1, 4)):
+                    i = rng.randrange(len(line))
+                    line = line[:i] + rng.choice(["", "é", "xyz"]) + line[i + rng.randint(0, 2) :]
+                lines.add(line)
+    lines = sorted(lines)
+    df = spark.createDataFrame(list(enumerate(lines)), "id long, line string")
+    got = sorted((r["a"], r["b"]) for r in line_dedup.linked_lines(df, 2, 5).collect())
+    allowed = lambda a, b: max(2, min(len(a), len(b)) // 30)
+    near = lambda a, b: abs(len(a) - len(b)) <= allowed(a, b) and distance(a, b) <= allowed(a, b)
+    want = [(i, j) for i, j in itertools.combinations(range(len(lines)), 2) if near(lines[i], lines[j])]
+    assert got == want and any(distance(lines[i], lines[j]) > 5 for i, j in want)
+
+
 def test_repeated_lines_are_removed_but_for_the_first(spark):
     common = "this line stands in several of the documents"
     rows = [(1, f"alpha beta gamma delta epsilon\n{common}", "s"), (2, f"{common}!\nshort one\nshort one", "s"), (3, common, "s"), *ODD]
