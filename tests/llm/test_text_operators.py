@@ -106,12 +106,19 @@ def test_long_lines_may_differ_by_a_share_of_their_length(spark):
     assert got == want and any(distance(lines[i], lines[j]) > 5 for i, j in want)
 
 
+def test_short_lines_and_lines_without_spaces_are_compared(spark):
+    chinese = "春天的早晨我们沿着河边慢慢走到村子里去看望住在那里的老朋友和他的家人"
+    rows = [(1, f"All rights reserved.\nChapter 1\n{chinese}", "s"), (2, f"All rights reserved.\nChapter 2\n{chinese}。", "s")]
+    left = {r["doc_id"]: r["text"] for r in line_dedup.remove_repeated_lines(spark.createDataFrame(rows, DOCS).coalesce(1)).collect()}
+    assert left == {1: rows[0][1], 2: "Chapter 2"}
+
+
 def test_repeated_lines_are_removed_but_for_the_first(spark):
     common = "this line stands in several of the documents"
     rows = [(1, f"alpha beta gamma delta epsilon\n{common}", "s"), (2, f"{common}!\nshort one\nshort one", "s"), (3, common, "s"), *ODD]
     docs = spark.createDataFrame(rows, DOCS).coalesce(1)
     left = {r["doc_id"]: r["text"] for r in line_dedup.remove_repeated_lines(docs).collect()}
-    assert left[1] == rows[0][1] and left[2] == "short one\nshort one" and 3 not in left
+    assert left[1] == rows[0][1] and left[2] == "short one" and 3 not in left
     assert left[900] is None and left[901] == "" and left[903] == "one"
     assert line_dedup.remove_repeated_lines(docs.limit(0)).count() == 0
 
