@@ -211,3 +211,18 @@ def test_terms_that_stand_beside_one_address_only_are_found(spark):
     assert "jo@site" not in clean[1000] and "<email>" in clean[1000] and "red" in clean[1000]
     assert clean[5] == rows[5][1] and clean[900] is None
     assert personal_data.find_personal_data(docs.limit(0)).count() == 0
+
+
+def revealed(spark, rows):
+    """The revealing terms of texts among 400 others, with the kind of entity that each reveals."""
+    rng = random.Random(9)
+    rows = [(i, " ".join(words_of(rng, 12)), "s") for i in range(400)] + [(1000 + i, text, "s") for i, text in enumerate(rows)]
+    docs = spark.createDataFrame(rows + ODD, DOCS)
+    found = personal_data.with_entities(docs.select("text")).where("size(email) + size(phone) > 0")
+    return {r["word"]: r["kind"] for r in personal_data.revealing_terms(found, docs).collect()}
+
+
+def test_terms_of_rare_entities_are_found(spark):
+    # Invented people and addresses.  Five copies of a text prove no more than one.
+    twice = ["w1 w2 marisol w3 ms@site.example w4 w5", "w6 marisol w7 ms@site.example w8 w9"]
+    assert revealed(spark, twice + ["w1 once only@site.example w2"] * 5) == {"marisol": "email"}

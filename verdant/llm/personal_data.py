@@ -11,9 +11,12 @@ estimated from the whole corpus: 1 means that the term gives the entity away,
 0 that it says nothing.  From ``GENERALISE`` on, a term is replaced by its kind
 of entity, from ``REMOVE`` on it is taken out, wherever it occurs.
 
-Chance is kept out by counting surroundings rather than documents: a term
-must stand beside an entity in at least ``SURROUNDINGS`` different ones, so
-copies of a document prove nothing.
+A term stands beside an entity if a text holds both, the term outside of all
+entities.  Copies of a text count once.  Chance is kept out by estimating
+P(e | term) for one text that holds both from all the others, smoothed as if
+``PRIOR`` more texts had held the term, with the entity as frequent there as
+anywhere.  So every entity is judged, however rare, but a term that stands beside
+it in a single text discloses nothing: any other word there would do as well.
 
 Null and empty texts hold no personal data.  Repeated documents are treated
 alike.  Everything is done by SQL functions.
@@ -28,9 +31,7 @@ from pyspark.sql import functions as F
 
 from verdant.llm.common import blocks, kept, table, words
 
-GENERALISE, REMOVE, SURROUNDINGS = 0.9, 0.98, 3
-#: A term stands beside an entity if at most so many characters lie between.
-REACH = 60
+GENERALISE, REMOVE, PRIOR = 0.9, 0.98, 0.5
 _KEY = ("_k1", "_k2")
 
 # A match begins where the one before ended, or where no earlier start is possible; so no run of characters is tried twice.
@@ -94,28 +95,35 @@ def _all_entities() -> Column:
     return F.concat(*[F.transform(k, named(k)) for k in KINDS])
 
 
+def _outside() -> Column:
+    """The text without its entities."""
+    spans = F.sort_array(F.transform(_all_entities(), lambda e: F.struct(e["start"].alias("start"), e["end"].alias("end"))))
+    begin = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
+
+    def step(acc: Column, span: Column) -> Column:
+        between = F.substring(F.col("text"), acc["at"] + 1, F.greatest(F.lit(0), span["start"] - acc["at"]))
+        return F.struct(F.greatest(acc["at"], span["end"]).alias("at"), F.concat(acc["text"], F.lit(" "), between).alias("text"))
+
+    return F.aggregate(spans, begin, step, lambda acc: F.concat(acc["text"], F.lit(" "), F.substring(F.col("text"), acc["at"] + 1, F.length("text"))))
+
+
 def revealing_terms(found: DataFrame, docs: DataFrame) -> DataFrame:
     """(word, kind, disclosure) for the terms of ``docs`` that disclose an entity of ``found`` (text and entities) beyond the threshold."""
-    near = found.select("text", F.explode(_all_entities()).alias("e"))
-    before = F.expr(f"substring(text, greatest(e.start - {REACH}, 0) + 1, least(e.start, {REACH}))")
-    after = F.expr(f"substring(text, e.end + 1, {REACH})")
-    # The words at the outer ends may be cut; words with digits belong to other entities.
-    inner = F.concat(F.slice(words(before), 2, REACH), F.reverse(F.slice(F.reverse(words(after)), 2, REACH)))
-    beside = F.array_distinct(F.filter(inner, lambda w: ~w.rlike("[0-9]") & (F.length(w) > 2)))
-    around = near.select(F.col("e.kind").alias("kind"), F.col("e.match").alias("entity"), beside.alias("beside")).groupBy("kind", "entity", "beside").agg(F.count("*").alias("n"))
+    named = F.array_distinct(F.transform(_all_entities(), lambda e: F.struct(e["kind"].alias("kind"), e["match"].alias("entity"))))
+    around = found.dropDuplicates(["text"]).select("text", named.alias("entities"), F.array_distinct(F.filter(words(_outside()), lambda w: ~w.rlike("[0-9]") & (F.length(w) > 2))).alias("beside"))
     around = kept(around, "surroundings")
-    entities = around.groupBy("kind", "entity").agg(F.sum("n").alias("n_entity"), F.count("*").alias("surroundings")).where(F.col("surroundings") >= SURROUNDINGS)
-    pairs = around.select("kind", "entity", F.explode("beside").alias("word"), "n").groupBy("kind", "entity", "word")
-    pairs = pairs.agg(F.sum("n").alias("n_both"), F.count("*").alias("surroundings")).where(F.col("surroundings") >= SURROUNDINGS).drop("surroundings")
-    pairs = kept(pairs.join(entities.drop("surroundings"), ["kind", "entity"]), "beside")
-    spoken = docs.select(F.explode(words(F.col("text"))).alias("word"))
-    counts = [spoken.join(block, "word").groupBy("word").agg(F.count("*").alias("n_word")) for block in blocks(pairs.select("word").distinct())]
-    if not counts:
-        return pairs.select("word", "kind", F.lit(1.0).alias("disclosure"))
-    total = docs.select(F.count("*").alias("n")).first()["n"]
-    likely, chance = F.least(F.lit(1.0), F.col("n_both") / F.col("n_word")), F.least(F.lit(1.0), F.col("n_entity") / F.lit(total))
+    each = around.select(F.explode("entities").alias("e"), "beside").select("e.kind", "e.entity", "beside")
+    entities = each.groupBy("kind", "entity").agg(F.count("*").alias("n_entity"))
+    pairs = each.select("kind", "entity", F.explode("beside").alias("word")).groupBy("kind", "entity", "word").agg(F.count("*").alias("n_both"))
+    # A word inside an entity is no term there.
+    spoken = docs.select("text").distinct().select(F.explode(F.array_distinct(words(F.col("text")))).alias("word"), F.lit(1).alias("n"))
+    inside = around.select(F.explode(F.array_except(words(F.col("text")), F.col("beside"))).alias("word"), F.lit(-1).alias("n"))
+    counts = spoken.union(inside).groupBy("word").agg(F.sum("n").alias("n_word"))
+    total = docs.select(F.count_distinct(F.xxhash64("text"), F.xxhash64("text", F.lit(1))).alias("n")).first()["n"]
+    chance = F.col("n_entity") / F.lit(float(max(total, 1)))
+    likely = (F.col("n_both") - 1 + PRIOR * chance) / (F.col("n_word") - 1 + PRIOR)
     disclosure = F.when(chance < 1, 1 - F.log(likely) / F.log(chance)).otherwise(0.0)
-    known = pairs.join(reduce(DataFrame.union, counts), "word").withColumn("disclosure", disclosure)
+    known = pairs.join(entities, ["kind", "entity"]).join(counts, "word").withColumn("disclosure", disclosure)
     strongest = F.max(F.struct("disclosure", "kind")).alias("most")
     return known.where(F.col("disclosure") >= GENERALISE).groupBy("word").agg(strongest).select("word", "most.kind", "most.disclosure")
 
