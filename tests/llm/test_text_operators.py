@@ -226,3 +226,10 @@ def test_terms_of_rare_entities_are_found(spark):
     # Invented people and addresses.  Five copies of a text prove no more than one.
     twice = ["w1 w2 marisol w3 ms@site.example w4 w5", "w6 marisol w7 ms@site.example w8 w9"]
     assert revealed(spark, twice + ["w1 once only@site.example w2"] * 5) == {"marisol": "email"}
+
+
+def test_short_terms_and_terms_far_away_or_at_the_edge_are_found(spark):
+    # Invented people, addresses and numbers.
+    far = "w1 w2 w3 w4 " * 10
+    rows = ["Li: li@site.example", f"Li {far} li@site.example", "anna82 +1 555 010 9999", "+1 555 010 9999 w3 anna82"]
+    assert revealed(spark, rows) == {"li": "email", "anna82": "phone"}

@@ -110,7 +110,7 @@ def _outside() -> Column:
 def revealing_terms(found: DataFrame, docs: DataFrame) -> DataFrame:
     """(word, kind, disclosure) for the terms of ``docs`` that disclose an entity of ``found`` (text and entities) beyond the threshold."""
     named = F.array_distinct(F.transform(_all_entities(), lambda e: F.struct(e["kind"].alias("kind"), e["match"].alias("entity"))))
-    around = found.dropDuplicates(["text"]).select("text", named.alias("entities"), F.array_distinct(F.filter(words(_outside()), lambda w: ~w.rlike("[0-9]") & (F.length(w) > 2))).alias("beside"))
+    around = found.dropDuplicates(["text"]).select("text", named.alias("entities"), F.array_distinct(words(_outside())).alias("beside"))
     around = kept(around, "surroundings")
     each = around.select(F.explode("entities").alias("e"), "beside").select("e.kind", "e.entity", "beside")
     entities = each.groupBy("kind", "entity").agg(F.count("*").alias("n_entity"))
