@@ -50,6 +50,15 @@ def test_quality_on_held_out_texts(spark):
     assert quality.remove_poor_documents(docs, None).count() == len(rows)
 
 
+def test_documents_predicted_poor_are_the_ones_removed(spark, monkeypatch):
+    docs = spark.createDataFrame([(i, "text") for i in range(11)], "doc_id long, text string")
+    monkeypatch.setattr(quality, "table", lambda *_: docs)
+    monkeypatch.setattr(quality, "learned_quality", lambda *_: None)
+    monkeypatch.setattr(quality, "score_quality", lambda docs, model: docs.withColumn("score", docs["doc_id"] / 10))
+    accepted = {r["doc_id"] for r in quality.document_quality(spark, "").where("predicted = 1").collect()}
+    assert {r["doc_id"] for r in quality.remove_poor_documents(docs, None).collect()} == accepted == {7, 8, 9, 10}
+
+
 def test_every_place_of_a_text_lies_in_a_chunk():
     for n in (6, 511, 512, 513, 1019, 1020, 5000):
         starts = quality.chunk_starts(n)

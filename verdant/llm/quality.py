@@ -27,6 +27,8 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 from verdant.llm.common import table
 from verdant.llm.labelled import in_fold, labelled_texts
 
+#: Documents that score less are rejected.
+ACCEPTED = 0.7
 #: Fit on at most so many documents of each kind.
 PER_CLASS = 3000
 CHUNK, WIDTH, FILTERS, CHANNELS = 512, 6, 12, 8
@@ -152,7 +154,7 @@ def learned_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Netw
     return fit(*labelled_texts(docs, table(spark, data_dir, "labels"), "quality", ~in_fold("doc_id", 4, 2), PER_CLASS))
 
 
-def remove_poor_documents(docs: DataFrame, model: Network | None, least: float = 0.5) -> DataFrame:
+def remove_poor_documents(docs: DataFrame, model: Network | None, least: float = ACCEPTED) -> DataFrame:
     """The documents whose score reaches ``least``, with their columns."""
     scored = score_quality(docs.withColumnRenamed("score", "_own_score"), model)
     return scored.where(F.col("score") >= least).drop("score").withColumnRenamed("_own_score", "score")
@@ -162,4 +164,4 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's quality, learned from three quarters of the labels; the others are held out."""
     docs = table(spark, data_dir, "documents")
     scored = score_quality(docs.select("doc_id", "text"), learned_quality(spark, docs, data_dir))
-    return scored.select("doc_id", in_fold("doc_id", 4, 2).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+    return scored.select("doc_id", in_fold("doc_id", 4, 2).alias("held_out"), "score", (F.col("score") >= ACCEPTED).cast("int").alias("predicted"))
