@@ -140,7 +140,7 @@ def repeated_windows(docs: DataFrame, key: str, length: int) -> DataFrame:
     kinds = kept(found.groupBy("bucket", "whole").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct(key, "begin", "size")).alias("one")), "run-kinds")
     settled = found.join(kinds.where("n > 1"), ["bucket", "whole"], "left_semi").select(key, "begin", "size")
     mixed = kinds.groupBy("bucket").count().where("count > 1").select("bucket")
-    unsettled = kinds.join(mixed, "bucket", "left_semi").select(f"one.*", "bucket", (F.col("n") == 1).alias("single"))
+    unsettled = kinds.join(mixed, "bucket", "left_semi").select("one.*", "bucket", (F.col("n") == 1).alias("single"))
     windows = kept(_windows_of(docs, unsettled, key, length), "windows")
     again = windows.groupBy("bucket", "name").count().where("count > 1").select("bucket", "name")
     refined = windows.where("single").join(again, ["bucket", "name"], "left_semi")
@@ -185,12 +185,12 @@ def cut_repeats(docs: DataFrame, key: str, length: int = 400) -> DataFrame:
 
 
 def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
-    """The documents with repeated bytes cut from ``text``; bytes of characters that a cut splits go too.
+    """The documents with repeated bytes cut from ``text``; what is left of a character that a cut splits becomes U+FFFD.
 
-    All other columns stay, except one named ``_row``, which is used here.
+    All other columns stay, except ``_row`` and ``_text``, which are used here.
     """
     rows = with_row_ids(docs)
-    cut = cut_repeats(rows, ROW, length).select(ROW, F.decode(F.col("remaining"), F.lit("UTF-8")).alias("_text"))
+    cut = cut_repeats(rows, ROW, length).select(ROW, F.make_valid_utf8(F.col("remaining").cast("string")).alias("_text"))
     return rows.join(cut, ROW).withColumn("text", F.col("_text")).drop(ROW, "_text")
 
 
