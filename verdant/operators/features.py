@@ -24,9 +24,10 @@ from verdant.schema import FEATURES
 
 @dataclass(frozen=True)
 class Dictionary:
-    """Categories in indicator order (ascending code points)."""
+    """Categories in indicator order (ascending code points), and the numeric features behind them."""
 
     categories: tuple[str, ...]
+    numbers: tuple[str, ...] = tuple(FEATURES)
 
     @property
     def size(self) -> int:
@@ -34,11 +35,11 @@ class Dictionary:
 
     def names(self) -> list[str]:
         """Names of all encoded positions: indicators, then features."""
-        return [f"category:{c}" for c in self.categories] + list(FEATURES)
+        return [f"category:{c}" for c in self.categories] + list(self.numbers)
 
     @property
     def dim(self) -> int:
-        return self.size + len(FEATURES)
+        return self.size + len(self.numbers)
 
 
 def dictionary_table(clean: DataFrame) -> DataFrame:
@@ -73,13 +74,13 @@ def encode(
     features: str = "features",
     out: str = "features",
 ) -> DataFrame:
-    """Add the dense encoded vector: K indicators then the 14 numbers.
+    """Add the dense encoded vector: K indicators then the numbers.
 
     A category outside the dictionary gets all-zero indicators; ``unseen``
     flags such rows.
     """
     ind = indicators(category, dictionary)
-    nums = [F.col(features)[j] for j in range(len(FEATURES))]
+    nums = [F.col(features)[j] for j in range(len(dictionary.numbers))]
     known = F.col(category).isin(*dictionary.categories) if dictionary.size else F.lit(False)
     return df.withColumn("unseen", ~F.coalesce(known, F.lit(False))).withColumn(
         out, F.array(*ind, *nums)
@@ -141,11 +142,11 @@ def scale(df: DataFrame, stats: Statistics, vector: str = "features", out: str =
     return df.withColumn(out, scaled_array(vector, stats))
 
 
-def _category_moments(df: DataFrame, group: list[Column]) -> list:
-    """Per group: rows, and mean, population variance, least and largest value of each of the 14 numbers."""
+def category_moments(df: DataFrame, group: list[Column], numbers: int = len(FEATURES)) -> list:
+    """Per group: rows, and mean, population variance, least and largest value of each number."""
     x = F.col("features")
     aggs = [F.count(F.lit(1)).alias("n")]
-    for j in range(len(FEATURES)):
+    for j in range(numbers):
         aggs += [F.avg(x[j]).alias(f"m{j}"), F.var_pop(x[j]).alias(f"v{j}"), F.min(x[j]).alias(f"lo{j}"), F.max(x[j]).alias(f"hi{j}")]
     return df.groupBy(*group).agg(*aggs).collect()
 
@@ -166,7 +167,7 @@ def _combine(parts: list[tuple[int, float, float, float, float]]) -> tuple[float
 
 
 def fit_dictionary_and_statistics(
-    clean: DataFrame, basis: Column | None = None
+    clean: DataFrame, basis: Column | None = None, numbers: Sequence[str] = FEATURES
 ) -> tuple[Dictionary, Statistics]:
     """The category dictionary over all rows and the statistics over ``basis`` rows, in one pass.
 
@@ -177,10 +178,10 @@ def fit_dictionary_and_statistics(
     positions need no per-row work at all.
     """
     flag = (F.coalesce(basis, F.lit(False)) if basis is not None else F.lit(True)).alias("_in")
-    rows = _category_moments(clean.withColumn("_in", flag), [F.col("category"), F.col("_in")])
+    rows = category_moments(clean.withColumn("_in", flag), [F.col("category"), F.col("_in")], len(numbers))
     categories = sorted({r["category"] for r in rows})
-    dictionary = Dictionary(tuple(categories))
-    return dictionary, _statistics([r for r in rows if r["_in"]], dictionary)
+    dictionary = Dictionary(tuple(categories), tuple(numbers))
+    return dictionary, combined_statistics([r for r in rows if r["_in"]], dictionary)
 
 
 def statistics_by_category(df: DataFrame, dictionary: Dictionary) -> Statistics:
@@ -189,10 +190,12 @@ def statistics_by_category(df: DataFrame, dictionary: Dictionary) -> Statistics:
     All categories that the dictionary lacks form one group, so there is at most one more than it has.
     """
     known = F.when(F.col("category").isin(*dictionary.categories), F.col("category"))
-    return _statistics(_category_moments(df.withColumn("_known", known), [F.col("_known").alias("category")]), dictionary)
+    moments = category_moments(df.withColumn("_known", known), [F.col("_known").alias("category")], len(dictionary.numbers))
+    return combined_statistics(moments, dictionary)
 
 
-def _statistics(rows: list, dictionary: Dictionary) -> Statistics:
+def combined_statistics(rows: list, dictionary: Dictionary) -> Statistics:
+    """Merge the moments of any groups of rows into the statistics of their union."""
     n = sum(r["n"] for r in rows)
     counts = {}
     for r in rows:
@@ -203,7 +206,7 @@ def _statistics(rows: list, dictionary: Dictionary) -> Statistics:
         k = counts.get(c, 0)
         means.append(k / n if n else None)
         stds.append(math.sqrt(k * (n - k) / (n * (n - 1))) if n > 1 else None)
-    for j in range(len(FEATURES)):
+    for j in range(len(dictionary.numbers)):
         parts = [(r["n"], r[f"m{j}"], r[f"v{j}"], r[f"lo{j}"], r[f"hi{j}"]) for r in rows if r["n"] and r[f"m{j}"] is not None]
         m, s = _combine(parts)
         means.append(m)

@@ -45,7 +45,10 @@ def _field(j: int) -> Column:
 
 
 def data_lines(lines: DataFrame) -> DataFrame:
-    """Non-header, non-blank lines with kind and their tab-split fields."""
+    """Non-header, non-blank lines with kind and their tab-split fields.
+
+    A header has ``line_no`` 0; the other lines need no exact number.
+    """
     raw = F.col("line")
     text = F.when(raw.endswith("\r"), raw.substr(F.lit(1), F.length(raw) - 1)).otherwise(raw)
     return (

@@ -16,9 +16,10 @@ intercept and no regularisation.
 The weights (one double per encoded position) are the only thing that
 travels from the driver to the executors, inside the per-partition
 gradient function; the gradient comes back as K * D partial sums per
-partition, added up by a map-side combined keyed sum.  ``fit_grid`` advances several (step, fraction)
-trajectories in the same pass, so the 36-point tuning grid costs at most
-10 passes over the data instead of 171.
+partition, added up by a map-side combined keyed sum.  ``fit_trials``
+advances any number of models in the same pass, each with its own step,
+batch fraction, rows, scaling and inputs, so the 36-point tuning grid costs
+at most 10 passes over the data instead of 171, and so do its five folds.
 """
 
 from __future__ import annotations
@@ -35,12 +36,46 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from verdant.functions.columns import batch_hash
+from verdant.operators.features import Statistics
 from verdant.schema import CONVERGENCE_TOL, DEFAULT_SEED
 
 
-# Partial gradient values (partitions x entries) that may be summed on the
-# driver; above this a keyed sum on the cluster adds them up first.
-DIRECT_SUM_VALUES = 250_000
+@dataclass(frozen=True)
+class View:
+    """The rows that one model sees, and how it standardises them."""
+
+    parts: frozenset[int] | None = None  # only rows of these parts; all when None
+    scaling: Statistics | None = None  # vectors are taken as they are when None
+
+    def members(self, part: np.ndarray) -> np.ndarray:
+        return np.ones(len(part), bool) if self.parts is None else np.isin(part, list(self.parts))
+
+
+@dataclass(frozen=True)
+class Trial:
+    """One fit among several that share every pass over the rows."""
+
+    step_size: float
+    fraction: float
+    view: View = View()
+    dropped: frozenset[int] = frozenset()  # positions of the vector that the model does without
+
+
+def standardised(x: np.ndarray, scaling: Statistics | None) -> np.ndarray:
+    """(x - mean) / std per column, 0.0 where std is 0 or missing."""
+    if scaling is None:
+        return x
+    mean, std = np.array(scaling.mean, float), np.array(scaling.std, float)
+    varied = std > 0
+    return np.where(varied, (x - np.where(varied, mean, 0.0)) / np.where(varied, std, 1.0), 0.0)
+
+
+def by_scaling(views: Sequence[View]) -> list[tuple[Statistics | None, list[int]]]:
+    """The numbers of the views that share each scaling."""
+    groups: dict[Statistics | None, list[int]] = {}
+    for k, view in enumerate(views):
+        groups.setdefault(view.scaling, []).append(k)
+    return list(groups.items())
 
 
 @dataclass
@@ -71,11 +106,11 @@ def _norm(v: Sequence[float]) -> float:
 
 
 class _Trajectory:
-    """Driver-side state of one (step, fraction) fit."""
+    """Driver-side state of one fit."""
 
-    def __init__(self, dim: int, step: float, fraction: float):
-        self.step = step
-        self.fraction = fraction
+    def __init__(self, dim: int, trial: Trial):
+        self.trial = trial
+        self.step = trial.step_size
         self.w = [0.0] * dim
         self.updates = 0
         self.converged = False
@@ -87,7 +122,8 @@ class _Trajectory:
             self.trace.append(TraceStep(t, 0, 0.0, _norm(self.w), False))
             return
         rate = self.step / math.sqrt(t)
-        new = [wj - rate * gj / batch_rows for wj, gj in zip(self.w, grad_sum)]
+        # A dropped position keeps its weight of 0, as if the vector lacked it.
+        new = [wj if j in self.trial.dropped else wj - rate * gj / batch_rows for j, (wj, gj) in enumerate(zip(self.w, grad_sum))]
         diff = _norm([a - b for a, b in zip(new, self.w)])
         wn = _norm(new)
         self.updates += 1
@@ -97,128 +133,128 @@ class _Trajectory:
         self.trace.append(TraceStep(t, batch_rows, diff, wn, conv))
 
 
-def _persisted(train: DataFrame, key: str, label: str, vector: str) -> DataFrame:
+def _persisted(train: DataFrame, key: str, label: str, vector: str, part: str | None) -> DataFrame:
     return train.select(
-        F.col(key).alias("_key"), F.col(label).cast("double").alias("_y"), F.col(vector).alias("_x")
+        F.col(key).alias("_key"),
+        F.col(label).cast("double").alias("_y"),
+        F.col(vector).alias("_x"),
+        (F.lit(0) if part is None else F.col(part).cast("int")).alias("_part"),
     ).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def _gradient_sums(
-    data: DataFrame,
-    dim: int,
-    weights: np.ndarray,
-    fraction_of: Sequence[int],
-    fractions: Sequence[float],
-    seed: int,
-    t: int,
-    direct: bool = False,
+    data: DataFrame, dim: int, weights: np.ndarray, trials: Sequence[Trial], seed: int, t: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Sum over each trajectory's batch of (sigmoid(w.x) - y) x, and the batch sizes.
-
-    ``weights`` is a (K, dim) matrix, one row per trajectory; trajectory k
-    uses the batch of fraction ``fractions[fraction_of[k]]``.  Batch
-    membership is a JVM-side hash column per distinct fraction.  Each
-    partition turns its Arrow batches into a dense matrix and computes all
-    K gradients with two matrix products; it emits K * dim + F partial
-    sums, which a keyed sum (map-side combined) adds up.  The plan has the
-    same shape every iteration, so nothing is recompiled.
+    """Sum over each trial's batch of (sigmoid(w.x) - y) x, and the batch sizes.
+
+    ``weights`` is a (K, dim) matrix, one row per trial.  Batch membership is a
+    JVM-side hash column per distinct fraction.  Each partition turns its Arrow
+    batches into a dense matrix and computes the gradients of all trials that
+    share a scaling with two matrix products; it emits K * (dim + 1) partial
+    sums, which a keyed sum (map-side combined) adds up.  The plan has the same
+    shape every iteration, so nothing is recompiled.
     """
-    k_count = weights.shape[0]
-    n_frac = len(fractions)
-    cols = [F.col("_x"), F.col("_y")]
+    k_count = len(trials)
+    fractions = sorted({trial.fraction for trial in trials})
+    cols = [F.col("_x"), F.col("_y"), F.col("_part")]
     for i, f in enumerate(fractions):
         member = F.lit(True) if f >= 1.0 else batch_hash("_key", seed, t) < F.lit(float(f))
         cols.append(member.alias(f"_b{i}"))
     wt = weights.T.copy()
-    owner = np.asarray(fraction_of, dtype=np.int64)
-    size = k_count * dim + n_frac
+    batch_of = [f"_b{fractions.index(trial.fraction)}" for trial in trials]
+    groups = by_scaling([trial.view for trial in trials])
+    size = k_count * (dim + 1)
 
     def partial_sums(batches):
         g = np.zeros((dim, k_count))
-        n = np.zeros(n_frac)
+        n = np.zeros(k_count)
         for b in batches:
             rows = b.num_rows
             if rows == 0:
                 continue
             x = b.column("_x").flatten().to_numpy(zero_copy_only=False).reshape(rows, dim)
             y = b.column("_y").to_numpy(zero_copy_only=False)
-            masks = np.column_stack(
-                [b.column(f"_b{i}").to_numpy(zero_copy_only=False).astype(bool) for i in range(n_frac)]
-            )
-            residual = 1.0 / (1.0 + np.exp(-(x @ wt))) - y[:, None]
-            residual *= masks[:, owner]
-            g += x.T @ residual
-            n += masks.sum(axis=0)
+            part = b.column("_part").to_numpy(zero_copy_only=False)
+            seen = {view: view.members(part) for view in {trial.view for trial in trials}}
+            drawn = {name: b.column(name).to_numpy(zero_copy_only=False).astype(bool) for name in set(batch_of)}
+            for scaling, ks in groups:
+                z = standardised(x, scaling)
+                members = np.column_stack([seen[trials[k].view] & drawn[batch_of[k]] for k in ks])
+                residual = 1.0 / (1.0 + np.exp(-(z @ wt[:, ks]))) - y[:, None]
+                g[:, ks] += z.T @ (residual * members)
+                n[ks] += members.sum(axis=0)
         values = np.concatenate([g.T.reshape(-1), n])
         yield pa.RecordBatch.from_arrays(
             [pa.array(np.arange(size, dtype=np.int32)), pa.array(values)], names=["i", "v"]
         )
 
-    partials = data.select(*cols).mapInArrow(partial_sums, "i int, v double")
     total = np.zeros(size)
-    if direct:
-        # Few partitions: their partial sums are small enough to add on the driver.
-        for r in partials.collect():
-            total[r["i"]] += r["v"]
-    else:
-        for r in partials.groupBy("i").agg(F.sum("v").alias("v")).collect():
-            total[r["i"]] = r["v"]
+    for r in data.select(*cols).mapInArrow(partial_sums, "i int, v double").groupBy("i").agg(F.sum("v").alias("v")).collect():
+        total[r["i"]] = r["v"]
     return total[: k_count * dim].reshape(k_count, dim), total[k_count * dim :]
 
 
-def fit_grid(
+def fit_trials(
     train: DataFrame,
     dim: int,
+    trials: Sequence[Trial],
     iterations: Sequence[int],
-    steps: Sequence[float],
-    fractions: Sequence[float],
     seed: int = DEFAULT_SEED,
     key: str = "url",
     label: str = "label",
     vector: str = "scaled",
-) -> list[Fit]:
-    """Fit every (iterations, step, fraction) combination; grid order is iterations slowest.
-
-    All (step, fraction) trajectories advance together, one pass over the
-    train rows per iteration; a trajectory is frozen once it converges,
-    and its weights are snapshotted after each requested iteration count.
+    part: str | None = None,
+) -> list[dict[int, Fit]]:
+    """Fit every trial for every iteration count: one {iterations: fit} per trial.
+
+    All trials advance together, one pass over the train rows per iteration; a
+    trial is frozen once it converges, and its weights are snapshotted after
+    each requested iteration count.  ``part`` names the integer column that the
+    trials' views choose rows by.  A trial without rows keeps weights of 0.
     """
-    trajectories = [_Trajectory(dim, s, f) for s in steps for f in fractions]
-    t_max = max(iterations)
-    snap_at = set(iterations)
-    data = _persisted(train, key, label, vector)
+    trajectories = [_Trajectory(dim, trial) for trial in trials]
+    data = _persisted(train, key, label, vector, part)
     started = time.monotonic()
     try:
-        if data.limit(1).count() == 0:
+        if data.isEmpty():
             raise ValueError("the train split is empty")
-        partitions = data.rdd.getNumPartitions()
-        for t in range(1, t_max + 1):
-            active = [k for k, tr in enumerate(trajectories) if not tr.converged]
+        for t in range(1, max(iterations) + 1):
+            active = [tr for tr in trajectories if not tr.converged]
             if active:
-                fr_values = sorted({trajectories[k].fraction for k in active})
-                w = np.array([trajectories[k].w for k in active], dtype=float).reshape(len(active), dim)
-                owner = [fr_values.index(trajectories[k].fraction) for k in active]
-                size = len(active) * dim + len(fr_values)
-                direct = partitions * size <= DIRECT_SUM_VALUES
-                grads, counts = _gradient_sums(data, dim, w, owner, fr_values, seed, t, direct)
-                for row, k in enumerate(active):
-                    n = int(round(counts[owner[row]]))
-                    trajectories[k].apply(t, n, grads[row].tolist())
-            if t in snap_at:
+                w = np.array([tr.w for tr in active], dtype=float).reshape(len(active), dim)
+                grads, counts = _gradient_sums(data, dim, w, [tr.trial for tr in active], seed, t)
+                for tr, gradient, n in zip(active, grads, counts):
+                    tr.apply(t, int(round(n)), gradient.tolist())
+            if t in iterations:
                 for tr in trajectories:
                     tr.snapshots[t] = list(tr.w)
     finally:
         data.unpersist()
     elapsed = int((time.monotonic() - started) * 1000)
-    fits = []
-    by_sf = {(tr.step, tr.fraction): tr for tr in trajectories}
-    for it in iterations:
-        for s in steps:
-            for f in fractions:
-                tr = by_sf[(s, f)]
-                trace = [st for st in tr.trace if st.t <= it]
-                fits.append(Fit(it, s, f, tr.snapshots[it], trace, elapsed))
-    return fits
+    return [
+        {
+            it: Fit(it, tr.step, tr.trial.fraction, tr.snapshots[it], [st for st in tr.trace if st.t <= it], elapsed)
+            for it in iterations
+        }
+        for tr in trajectories
+    ]
+
+
+def fit_grid(
+    train: DataFrame,
+    dim: int,
+    iterations: Sequence[int],
+    steps: Sequence[float],
+    fractions: Sequence[float],
+    seed: int = DEFAULT_SEED,
+    key: str = "url",
+    label: str = "label",
+    vector: str = "scaled",
+) -> list[Fit]:
+    """Fit every (iterations, step, fraction) combination; grid order is iterations slowest."""
+    trials = [Trial(s, f) for s in steps for f in fractions]
+    fits = fit_trials(train, dim, trials, iterations, seed, key, label, vector)
+    return [fit[it] for it in iterations for fit in fits]
 
 
 def fit_sgd(

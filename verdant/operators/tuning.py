@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from verdant.operators.sgd import Fit, fit_sgd
+from verdant.operators.sgd import Fit, View, by_scaling, fit_sgd, standardised
 from verdant.schema import DEFAULT_SEED, GRID_FRACTIONS, GRID_ITERATIONS, GRID_STEPS
 
 SWEEP_PARAMS = ("numIterations", "stepSize", "miniBatchFraction")
@@ -45,51 +45,49 @@ class Candidate:
         return self.tp * self.negatives + self.tn * self.positives
 
 
-def evaluate_candidates(validation: DataFrame, fits: Sequence[Fit], vector: str = "scaled") -> list[Candidate]:
-    """Confusion counts of every candidate in one pass over the validation rows.
+def count_hits(
+    rows: DataFrame, weights: Sequence[Sequence[float]], views: Sequence[View], vector: str = "scaled", part: str | None = None
+) -> np.ndarray:
+    """(positives, negatives, true positives, true negatives) of every model on its view, in one pass.
 
-    Each partition scores its rows against all candidates with one matrix
-    product and emits 2 + 2C partial counts; a keyed sum adds them up.
+    Each partition scores its rows against all models that share a scaling
+    with one matrix product and emits 4 partial counts per model; a keyed sum
+    adds them up.
     """
-    w = np.array([f.weights for f in fits], dtype=float)
-    c_count = len(fits)
-    dim = w.shape[1] if c_count else 0
-    size = 2 + 2 * c_count
+    w = np.array(weights, dtype=float)
+    size = 4 * len(w)
+    groups = by_scaling(views)
 
     def partial_counts(batches):
-        out = np.zeros(size)
+        out = np.zeros((len(w), 4), np.int64)
         for b in batches:
-            rows = b.num_rows
-            if rows == 0:
+            if b.num_rows == 0:
                 continue
-            x = b.column("_x").flatten().to_numpy(zero_copy_only=False).reshape(rows, dim)
-            y = b.column("_y").to_numpy(zero_copy_only=False)
-            pos = y == 1
-            neg = y == 0
-            hit = (x @ w.T) > 0
-            out[0] += pos.sum()
-            out[1] += neg.sum()
-            out[2::2] += (hit & pos[:, None]).sum(axis=0)
-            out[3::2] += (~hit & neg[:, None]).sum(axis=0)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(np.arange(size, dtype=np.int32)), pa.array(out)], names=["i", "v"]
-        )
-
-    rows = (
-        validation.select(F.col(vector).alias("_x"), F.col("label").cast("double").alias("_y"))
-        .mapInArrow(partial_counts, "i int, v double")
-        .groupBy("i")
-        .agg(F.sum("v").alias("v"))
-        .collect()
+            x = b.column("_x").flatten().to_numpy(zero_copy_only=False).reshape(b.num_rows, -1)
+            positive = b.column("_y").to_numpy(zero_copy_only=False)[:, None] == 1
+            of = b.column("_part").to_numpy(zero_copy_only=False)
+            for scaling, ks in groups:
+                members = np.column_stack([views[k].members(of) for k in ks])
+                hit = standardised(x, scaling) @ w[ks].T > 0
+                counts = [positive & members, ~positive & members, positive & members & hit, ~positive & members & ~hit]
+                out[ks] += np.column_stack([c.sum(axis=0) for c in counts])
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(size, dtype=np.int32)), pa.array(out.ravel())], names=["i", "v"])
+
+    chosen = rows.select(
+        F.col(vector).alias("_x"), F.col("label").alias("_y"), (F.lit(0) if part is None else F.col(part).cast("int")).alias("_part")
     )
-    total = np.zeros(size)
-    for r in rows:
+    total = np.zeros(size, np.int64)
+    for r in chosen.mapInArrow(partial_counts, "i int, v long").groupBy("i").agg(F.sum("v").alias("v")).collect():
         total[r["i"]] = r["v"]
-    p, n = int(round(total[0])), int(round(total[1]))
-    return [
-        Candidate(c, fit, int(round(total[2 + 2 * c])), int(round(total[3 + 2 * c])), p, n)
-        for c, fit in enumerate(fits)
-    ]
+    return total.reshape(-1, 4)
+
+
+def evaluate_candidates(
+    validation: DataFrame, fits: Sequence[Fit], vector: str = "scaled", views: Sequence[View] | None = None, part: str | None = None
+) -> list[Candidate]:
+    """Every candidate with its confusion counts on its view of the rows, by default all of them."""
+    counts = count_hits(validation, [f.weights for f in fits], views or [View()] * len(fits), vector, part).tolist()
+    return [Candidate(c, fit, tp, tn, p, n) for c, (fit, (p, n, tp, tn)) in enumerate(zip(fits, counts))]
 
 
 def require_both_classes(candidates: Sequence[Candidate]) -> None:

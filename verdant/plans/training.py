@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
-from typing import Literal
+from typing import Literal, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -34,6 +34,7 @@ from verdant.schema import (
     DEFAULT_ITERATIONS,
     DEFAULT_SEED,
     DEFAULT_STEP,
+    FEATURES,
     GRID_FRACTIONS,
     GRID_ITERATIONS,
     GRID_STEPS,
@@ -63,16 +64,17 @@ class Prepared:
 
 
 def prepare(
-    clean: DataFrame, scale_on: ScaleOn = "all", seed: int = DEFAULT_SEED, key: str = "url"
+    clean: DataFrame, scale_on: ScaleOn = "all", seed: int = DEFAULT_SEED, key: str = "url", numbers: Sequence[str] = FEATURES
 ) -> Prepared:
     """Dictionary over all rows, encoding, split by key, statistics, scaling.
 
     ``scale_on='all'`` fits the statistics on every valid row before the
     split (the classic job's choice); ``'train'`` fits them on the train
-    split only, so held-out rows do not leak into scaling.
+    split only, so held-out rows do not leak into scaling.  ``numbers`` names
+    the entries of the ``features`` arrays, of which there may be any number.
     """
     basis = None if scale_on == "all" else split_of(key, seed) == F.lit("train")
-    dictionary, stats = fit_dictionary_and_statistics(clean, basis)
+    dictionary, stats = fit_dictionary_and_statistics(clean, basis, numbers)
     encoded = assign_split(encode(clean, dictionary), key, seed)
     examples = scale(encoded, stats)
     return Prepared(examples, dictionary, stats, seed, key)
