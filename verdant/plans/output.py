@@ -27,6 +27,14 @@ log = logging.getLogger("verdant")
 COMPLETE_MARKER = "_COMPLETE"
 
 
+def require_absent(spark: SparkSession, *paths: str) -> None:
+    """Fail at once, before any work is done, where an output folder exists."""
+    for name in paths:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(name)
+        if path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
+            raise FileExistsError(f"output folder {name} exists")
+
+
 def write_lines(df: DataFrame, path: str, column: str = "value") -> None:
     """Write one text line per row; fails if ``path`` exists."""
     df.select(column).write.mode("errorifexists").text(path)
