@@ -242,21 +242,21 @@ def plan_repairs(conversations: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Digest each conversation as its turns stream by, one batch in memory at a time."""
+    """Digest each conversation as its chunks stream by, one batch in memory at a time."""
     owner, audit, digest, begun = None, [], hashlib.sha256(), False
 
     def done() -> pa.RecordBatch:
         return pa.RecordBatch.from_pydict({"conv_id": [owner], "audit": ["".join(audit)], "repaired_sha256": [digest.hexdigest()]})
 
     for batch in batches:
-        for conv, edits, lines in zip(*(batch[name].to_pylist() for name in ("conv_id", "edits", "lines"))):
+        for conv, edits, text in zip(*(batch[name].to_pylist() for name in ("conv_id", "edits", "text"))):
             if conv != owner:
                 if owner is not None:
                     yield done()
                 owner, audit, digest, begun = conv, [], hashlib.sha256(), False
             audit.append(edits)
-            for line in lines:
-                digest.update(("\n" if begun else "").encode() + line.encode())
+            if text is not None:
+                digest.update(b"\n" * begun + text.encode())
                 begun = True
     if owner is not None:
         yield done()
@@ -265,6 +265,10 @@ def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def repair_report(conversations: DataFrame) -> DataFrame:
     """Figures of every conversation with its edits (``audit``) and the SHA-256 of its repaired ``role:text`` lines."""
     turns, figures = plan_repairs(conversations)
-    lines = turns.select("conv_id", "at", "edits", F.transform("repaired", lambda one: F.concat(one["role"], F.lit(":"), one["text"])).alias("lines"))
-    streamed = lines.repartition("conv_id").sortWithinPartitions("conv_id", "at").drop("at")
+    lines = F.transform("repaired", lambda one: F.concat(one["role"], F.lit(":"), one["text"])).alias("lines")
+    # A digest needs its text in order, so a conversation is joined up in chunks before they meet.
+    chunks = turns.groupBy("conv_id", F.shiftright("at", CHUNK_BITS).alias("chunk")).agg(F.array_sort(F.collect_list(F.struct("at", "edits", lines))).alias("turns"))
+    made = F.flatten("turns.lines")
+    joined = chunks.select("conv_id", "chunk", F.array_join("turns.edits", "").alias("edits"), F.when(F.size(made) > 0, F.array_join(made, "\n")).alias("text"))
+    streamed = joined.repartition("conv_id").sortWithinPartitions("conv_id", "chunk").drop("chunk")
     return figures.join(streamed.mapInArrow(_digests, "conv_id string, audit string, repaired_sha256 string"), "conv_id")
