@@ -68,3 +68,23 @@ def test_page_features(spark, small_dir):
     assert found["given"]["validation_auc"] == reports.validation_auc_default(spark, small_dir).collect()[0]["auc"]
     row = spark.createDataFrame([("ab 猫\t\n x", "http://a/1/22")], "text string, url string").select(*experiments.page_numbers("text", "url").values()).collect()[0]
     assert list(row) == [8.0, 3.0, 13.0, 4.0, 3.0]
+
+
+def test_saved_model_scores_like_the_fitted_one(spark, small_dir, scratch_dir):
+    p = reports.prepared(spark, small_dir)
+    weights = training.fit_model(p).weights
+    training.save_model(spark, training.Model(p.dictionary, p.stats, weights), f"{scratch_dir}/model")
+    model = training.load_model(spark, f"{scratch_dir}/model")
+    assert model == training.Model(p.dictionary, p.stats, weights)
+    rows = reports.clean_crawled(spark, small_dir)
+    margins = [sorted(r["margin"] for r in training.score(rows, m, weights, "train").collect()) for m in (p, model)]
+    assert margins[0] == margins[1]
+
+
+def test_judgements_join_the_first_delivery(spark):
+    crawled = spark.createDataFrame(
+        [(1, "new", "b", [2.0], 5), (1, "old", "a", [1.0], 3), (2, "x", "a", [0.0], 1)], "fetch_id long, url string, category string, features array<double>, landed_at int"
+    )
+    # Judgements made up for the test: a repeat, an invalid label, none at all, and an unknown fetch.
+    judgements = spark.createDataFrame([(1, '"1"'), (1, "1"), (2, "?"), (2, None), (9, "0")], "fetch_id long, label string")
+    assert [tuple(r) for r in experiments.judged_fetches(judgements, crawled).collect()] == [("old", "a", [1.0], 1)] * 2

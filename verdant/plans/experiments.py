@@ -12,12 +12,14 @@ from statistics import fmean
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from verdant.functions.columns import unit_hash, utc_day
+from verdant.functions.columns import label_is_valid, label_value, unit_hash, utc_day
 from verdant.operators import cleaning, tuning
+from verdant.operators.evaluation import confusion
 from verdant.operators.features import Dictionary, category_moments, combined_statistics, encode
+from verdant.operators.sampling import split_of
 from verdant.operators.sgd import Trial, View, fit_trials
 from verdant.plans import training
-from verdant.plans.reports import clean_judged, prepared
+from verdant.plans.reports import clean_crawled, clean_judged, prepared
 from verdant.schema import (
     DEFAULT_FRACTION,
     DEFAULT_ITERATIONS,
@@ -28,7 +30,8 @@ from verdant.schema import (
     GRID_ITERATIONS,
     GRID_STEPS,
 )
-from verdant.sources.tables import labeled_pages
+from verdant.session import fresh_folder
+from verdant.sources.tables import labeled_pages, read_table
 
 FOLDS = 5
 
@@ -145,3 +148,35 @@ def train_with_page_features(spark: SparkSession, data_dir: str) -> DataFrame:
         weights = training.fit_model(p).weights
         rows.append((name, len(numbers), *(training.report_auc(p, weights, split) for split in ("validation", "test"))))
     return spark.createDataFrame(rows, "feature_set string, numeric_features int, validation_auc double, test_auc double")
+
+
+def judged_fetches(judgements: DataFrame, crawled: DataFrame) -> DataFrame:
+    """(url, category, features, label) per valid judgement of a valid fetch, as first delivered.
+
+    Repeated judgements each count.
+    """
+    valid = judgements.where(label_is_valid("label")).select("fetch_id", label_value("label").alias("label"))
+    first = F.min_by(F.struct("url", "category", "features"), "landed_at").alias("page")
+    pages = crawled.join(valid.select("fetch_id").distinct(), "fetch_id", "left_semi").groupBy("fetch_id").agg(first)
+    return valid.join(pages, "fetch_id").select("page.*", "label")
+
+
+def retrain_with_judgements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The default model before and after it learns from judged fetches, tested on held-out ones.
+
+    The new model is saved as a table, and tested as loaded from there.
+    """
+    path = fresh_folder(spark, "judged-fetches")
+    judged_fetches(read_table(spark, data_dir, "feed_judgements"), clean_crawled(spark, data_dir)).write.parquet(path)
+    judged = spark.read.parquet(path)
+    held_out = judged.where(split_of("url") != "train")
+    clean = clean_judged(spark, data_dir).select("url", "category", "features", "label")
+    results = []
+    for name, rows in (("before", clean), ("after", clean.unionByName(judged))):
+        p = training.prepare(rows)
+        saved = fresh_folder(spark, f"model-{name}")
+        training.save_model(spark, training.Model(p.dictionary, p.stats, training.fit_model(p).weights), saved)
+        model = training.load_model(spark, saved)
+        r = confusion(training.score(held_out, model, model.weights, scaler="train")).collect()[0]
+        results.append((name, p.split("train").count(), *(r[c] for c in ("rows", "tp", "fn", "fp", "tn", "auc"))))
+    return spark.createDataFrame(results, "model string, train_rows long, test_rows long, tp long, fn long, fp long, tn long, auc double")

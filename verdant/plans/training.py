@@ -12,7 +12,7 @@ import logging
 from dataclasses import dataclass
 from typing import Literal, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -63,6 +63,32 @@ class Prepared:
         return self.examples.where(F.col("split") == F.lit(name))
 
 
+@dataclass
+class Model:
+    """All that scoring needs: categories and number names, statistics and weights."""
+
+    dictionary: Dictionary
+    stats: Statistics
+    weights: list[float]
+
+
+def save_model(spark: SparkSession, model: Model, path: str) -> None:
+    """Write a model as a table with one row per position of its vectors; fails if ``path`` exists."""
+    d, s = model.dictionary, model.stats
+    names = [(True, c) for c in d.categories] + [(False, n) for n in d.numbers]
+    rows = [(i, *name, m, std, float(w), s.rows) for i, (name, m, std, w) in enumerate(zip(names, s.mean, s.std, model.weights))]
+    schema = "pos int, is_category boolean, name string, mean double, std double, weight double, fitted_rows long"
+    spark.createDataFrame(rows, schema).coalesce(1).write.mode("errorifexists").parquet(path)
+
+
+def load_model(spark: SparkSession, path: str) -> Model:
+    """Read a saved model, ready for ``score``."""
+    rows = spark.read.parquet(path).orderBy("pos").collect()
+    dictionary = Dictionary(tuple(r["name"] for r in rows if r["is_category"]), tuple(r["name"] for r in rows if not r["is_category"]))
+    stats = Statistics(tuple(dictionary.names()), tuple(r["mean"] for r in rows), tuple(r["std"] for r in rows), rows[0]["fitted_rows"])
+    return Model(dictionary, stats, [r["weight"] for r in rows])
+
+
 def prepare(
     clean: DataFrame, scale_on: ScaleOn = "all", seed: int = DEFAULT_SEED, key: str = "url", numbers: Sequence[str] = FEATURES
 ) -> Prepared:
@@ -155,7 +181,7 @@ def encode_scoring(rows: DataFrame, dictionary: Dictionary) -> DataFrame:
 
 def score(
     rows: DataFrame,
-    prepared: Prepared,
+    prepared: Prepared | Model,
     weights: list[float],
     scaler: Literal["batch", "train"] = "batch",
 ) -> DataFrame:
