@@ -135,7 +135,8 @@ def repeated_windows(docs: DataFrame, key: str, length: int) -> DataFrame:
 
     ``key`` must be unique and not null.
     """
-    buckets = _runs_of(docs, key, length, False).groupBy("bucket").count().where("count > 1").select("bucket")
+    # Stored first, so that Spark can split a bucket with very many runs when it joins them.
+    buckets = kept(_runs_of(docs, key, length, False).groupBy("bucket").count().where("count > 1").select("bucket"), "buckets")
     found = kept(_runs_of(docs, key, length, True).join(buckets, "bucket", "left_semi"), "runs")
     kinds = kept(found.groupBy("bucket", "whole").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct(key, "begin", "size")).alias("one")), "run-kinds")
     settled = found.join(kinds.where("n > 1"), ["bucket", "whole"], "left_semi").select(key, "begin", "size")
