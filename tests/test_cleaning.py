@@ -4,6 +4,7 @@ import math
 
 from pyspark.sql import functions as F
 
+from verdant.functions import columns
 from verdant.operators import cleaning
 from verdant.schema import FEATURES
 from verdant.sources.tables import labeled_pages
@@ -18,7 +19,7 @@ def _number_ok(v):
     s = s.strip()
     import re
 
-    if not re.fullmatch(r"[+-]?[0-9]+(\.[0-9]*)?([eE][+-]?[0-9]+)?", s):
+    if not re.fullmatch(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?", s):
         return False
     return math.isfinite(float(s))
 
@@ -89,3 +90,10 @@ def test_label_and_category_rules(spark):
     assert got == [None, None, "bad_label", "bad_label", "bad_label", "missing_category", "missing_category", None]
     clean = cleaning.clean_labeled(df.withColumn("url", F.lit("u")).withColumn("page_id", F.lit(1)))
     assert sorted(r["label"] for r in clean.collect()) == [0, 0, 1]
+
+
+def test_numbers_may_start_or_end_with_their_point(spark):
+    cases = {".5": 0.5, "-.5e1": -5.0, "5.": 5.0, " 1.5\t": 1.5, '"?"': 0.0, ".": None, "e5": None, "1,5": None, "NaN": None, "": None}
+    df = spark.createDataFrame([(c,) for c in cases], "raw string")
+    got = df.select("raw", F.when(columns.number_is_valid("raw"), columns.number_value("raw")).alias("value")).collect()
+    assert {r["raw"]: r["value"] for r in got} == cases

@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from verdant.schema import CLASS_NAMES, LINE_PREFIX, LINE_SEPARATOR
 
-# A finite decimal: optional sign, digits with an optional point, optional
-# exponent.  "NaN", "inf", "1,5" and the empty string do not match.
-NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]*)?([eE][+-]?[0-9]+)?$"
+# A finite decimal: optional sign, digits with an optional point anywhere, optional
+# exponent.  "NaN", "inf", "1,5", "." and the empty string do not match.
+NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 MISSING_MARK = "?"
 _INF = float("inf")
 

@@ -57,7 +57,7 @@ def default_model(spark: SparkSession, data_dir: str) -> tuple[Prepared, list[fl
 _SQL_NUMBER = (
     "({c} IS NOT NULL AND (replace({c}, '\"', '') = '?' OR coalesce(regexp_full_match("
     "regexp_replace(replace({c}, '\"', ''), '^\\s+|\\s+$', '', 'g'), "
-    "'[+-]?[0-9]+(\\.[0-9]*)?([eE][+-]?[0-9]+)?') AND isfinite(TRY_CAST(regexp_replace("
+    "'[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?') AND isfinite(TRY_CAST(regexp_replace("
     "replace({c}, '\"', ''), '^\\s+|\\s+$', '', 'g') AS DOUBLE)), false)))"
 )
 VALID_ROW_SQL = " AND ".join(
@@ -579,6 +579,3 @@ def compare_default_and_tuned(spark: SparkSession, data_dir: str) -> DataFrame:
         "model string, num_iterations int, step_size double, mini_batch_fraction double, "
         "validation_auc double, test_auc double",
     )
-
-
-FEATURE_NAMES = FEATURES
