@@ -1,17 +1,21 @@
 """Filter urls by how much better a model of accepted urls explains them than one of rejected urls.
 
-Both models are variable-order Markov chains over characters: the chance of a
-character after its last three is smoothed by that after its last two, and so
-on, in proportion to how often the longer context was seen.  A url's score is
-the mean difference of the two log-likelihoods per character.  Urls that rules
-decide are the examples.  The threshold is calibrated on them by
+Both models are variable-order Markov chains over the bytes of a url: the
+chance of a byte after its last seven is smoothed by that after its last six,
+and so on down to none.  The more different bytes followed a context, the more
+weight the shorter one gets (Witten-Bell); a context never seen leaves it all.
+A url's score is the mean difference of the two log-likelihoods per byte.  Urls
+that rules decide are the examples.  The threshold is calibrated on them by
 cross-fitting: each half is scored by models of the other half.
 
-All counts cover every example.  Characters map to 32 symbols, so a model
-never has more than 32^4 entries (4 MB), which makes it safe to broadcast.
+The counts are a table with a row for each different gram, so whole words,
+numbers and parameters count, and the models grow with the urls.  Every join
+of the smoothing meets at most 256 rows a key.  Of the grams of urls to score,
+only those that make up a ``COMMON``-th of all are broadcast, which are
+``COMMON`` at most; so no key of the other join is hot.
 
 A null or empty url scores 0.  Repeated urls count each time.  Without
-examples of both kinds the threshold is 0.
+examples of both kinds the threshold is 0.  A column ``_row`` is not kept.
 """
 
 from __future__ import annotations
@@ -21,58 +25,90 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from verdant.llm.common import table
+from verdant.llm.common import ROW, kept, table, with_row_ids
 
-SYMBOLS, ORDER = 32, 4
+#: Bytes of the longest gram, which fill a long.
+ORDER = 8
+COMMON = 10_000
 #: Scores lie within -8 and 8 and are calibrated in steps of 1/250.
 STEPS, REACH = 250, 8
-_BYTES = np.full(256, 31, np.int64)
-_BYTES[[*string.ascii_lowercase.encode()]] = _BYTES[[*string.ascii_uppercase.encode()]] = np.arange(1, 27)
-_BYTES[[*string.digits.encode()]] = 27
-_BYTES[[*b"/.-"]] = 28, 29, 30
+#: Log chances are summed as whole millionths, so that sums don't depend on their order.
+UNITS = 1_000_000
+#: Examples are counted by half and kind (rejected, accepted); the models are those of either half and of both.
+KINDS = ("n0", "n1", "n2", "n3")
+MODELS = {"half_0": ("n0", "n1"), "half_1": ("n2", "n3"), "both": ("n0 + n2", "n1 + n3")}
 
 
-def grams(url: str | None) -> np.ndarray:
-    """For each character the number of the gram that it ends; symbol 0 stands before the start."""
-    symbols = np.concatenate([np.zeros(ORDER - 1, np.int64), _BYTES[np.frombuffer((url or "").encode("utf-8", "surrogatepass"), np.uint8)]])
-    n = len(symbols) - ORDER + 1
-    return sum(symbols[i : i + n] * SYMBOLS ** (ORDER - 1 - i) for i in range(ORDER))
+def grams(urls: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+    """(number of the url, gram) for every byte: it and the seven before it, with zeros before the start."""
+    coded = [url.encode("utf-8", "surrogatepass") for url in urls]
+    data = np.frombuffer(b"".join(bytes(ORDER - 1) + url for url in coded), np.uint8).astype(np.uint64)
+    sizes = np.array([len(url) for url in coded], np.int64)
+    owner = np.repeat(np.arange(len(coded)), sizes)
+    at = np.arange(len(owner)) + owner * (ORDER - 1)
+    found = np.zeros(len(owner), np.uint64)
+    for i in range(ORDER):
+        found = found << np.uint64(8) | data[at + i]
+    return owner, found.view(np.int64)
 
 
-def log_chances(counts: np.ndarray, strength: float = 4.0) -> np.ndarray:
-    """The smoothed log chance of each gram's last symbol after the others."""
-    chance = np.full(SYMBOLS, 1 / SYMBOLS)
-    for order in range(1, ORDER + 1):
-        seen = counts.reshape(-1, SYMBOLS**order).sum(axis=0).reshape(-1, SYMBOLS)
-        shorter = np.tile(chance.reshape(-1, SYMBOLS), (len(seen) // (chance.size // SYMBOLS), 1))
-        chance = (seen + strength * shorter) / (seen.sum(axis=1, keepdims=True) + strength)
-    return np.log(chance).ravel()
+def _places(urls: DataFrame, key: str) -> DataFrame:
+    """(``key``, gram, n) for ``urls`` (key, url); equal ones of up to 1,000 urls are counted together."""
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for begin in range(0, len(batch), 1000):
+                part = batch.slice(begin, 1000)
+                owner, gram = grams([url or "" for url in part.column("url").to_pylist()])
+                rows = pa.table({key: part.column(key).take(pa.array(owner)), "gram": gram})
+                yield from rows.group_by([key, "gram"]).aggregate([([], "count_all")]).rename_columns([key, "gram", "n"]).to_batches()
 
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        kind, url = batch.column("kind").to_pylist(), batch.column("url")
-        for k in set(kind):
-            gram, n = np.unique(np.concatenate([grams(u.as_py()) for u, own in zip(url, kind) if own == k]), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(gram), k)), pa.array(gram), pa.array(n)], names=["kind", "gram", "n"])
+    return urls.select(key, "url").mapInArrow(run, f"{key} long, gram long, n long")
 
 
-def _score(urls: DataFrame, models: np.ndarray) -> DataFrame:
-    """``urls`` with score, by the row of ``models`` that the column ``fold`` names."""
-    sent = urls.sparkSession.sparkContext.broadcast(models.astype(np.float32))
-    names = urls.columns
+def _suffix(size: int) -> Column:
+    return F.col("gram").bitwiseAND(F.lit((1 << 8 * size) - 1)) if size < ORDER else F.col("gram")
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = zip(batch.column("url"), batch.column("fold").to_pylist())
-            values = [float(sent.value[fold][grams(u.as_py())].mean(dtype=np.float64)) if u.as_py() else 0.0 for u, fold in found]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(values, pa.float64())], names=[*names, "score"])
 
-    schema = ", ".join(f"{name} {kind}" for name, kind in urls.dtypes)
-    return urls.mapInArrow(run, f"{schema}, score double")
+def gram_ratios(examples: DataFrame) -> DataFrame:
+    """For each gram of ``examples`` (kind, url): n and per model the log chance of its last byte if accepted, less that if rejected, in ``UNITS``.
+
+    ``kind`` is twice the half plus 1 if accepted, or -1 for urls that count for no model.
+    """
+    counts = [F.sum(F.when(F.col("kind") == i, F.col("n")).otherwise(0)).alias(name) for i, name in enumerate(KINDS)]
+    whole = kept(_places(examples, "kind").groupBy("gram").agg(*counts, F.sum("n").alias("n")), "url-grams")
+    sizes = F.explode(F.array(*[F.struct(F.lit(size).alias("size"), _suffix(size).alias("gram")) for size in range(1, ORDER + 1)]))
+    shorter = whole.select(sizes.alias("part"), *KINDS, "n").groupBy("part.size", "part.gram").agg(*[F.sum(c).alias(c) for c in (*KINDS, "n")])
+    after = Window.partitionBy("size", F.shiftrightunsigned("gram", 8))
+    stats = []
+    for model, kinds in MODELS.items():
+        for kind, seen in zip("ra", map(F.expr, kinds)):
+            different = F.sum(F.when(seen > 0, 1).otherwise(0)).over(after)
+            stats.append(F.struct(seen.alias("seen"), F.sum(seen).over(after).alias("total"), different.alias("different")).alias(f"{model}_{kind}"))
+    names = [f"{model}_{kind}" for model in MODELS for kind in "ra"]
+    stored = kept(shorter.select("size", "gram", "n", *stats), "url-contexts")
+
+    chances = None
+    for size in range(1, ORDER + 1):
+        now = stored.where(F.col("size") == size)
+        if chances is None:
+            now = now.select("*", *[F.lit(1 / 256).alias(f"{name}_shorter") for name in names])
+        else:
+            now = now.withColumn("suffix", _suffix(size - 1)).join(chances, "suffix")
+        smoothed = [
+            F.when(F.col(f"{name}.total") == 0, F.col(f"{name}_shorter"))
+            .otherwise((F.col(f"{name}.seen") + F.col(f"{name}.different") * F.col(f"{name}_shorter")) / (F.col(f"{name}.total") + F.col(f"{name}.different")))
+            .alias(f"{name}_shorter")
+            for name in names
+        ]
+        chances = now.select(F.col("gram").alias("suffix"), "n", *smoothed)
+        if size < ORDER:
+            chances = chances.drop("n")
+    ratios = [F.round((F.ln(f"{model}_a_shorter") - F.ln(f"{model}_r_shorter")) * UNITS).cast("long").alias(model) for model in MODELS]
+    return kept(chances.select(F.col("suffix").alias("gram"), "n", *ratios), "url-ratios")
 
 
 def _threshold(scored: DataFrame) -> float:
@@ -92,19 +128,23 @@ def _threshold(scored: DataFrame) -> float:
 
 def compare_models(urls: DataFrame) -> DataFrame:
     """``urls`` (url, accepted: true, false or null where unknown, and more) with score and likely."""
-    half = F.pmod(F.xxhash64("url"), F.lit(2)).cast("int")
-    known = urls.where("accepted is not null and url is not null").select("url", "accepted", half.alias("fold"))
-    kind = (F.col("fold") * 2 + F.col("accepted").cast("int")).alias("kind")
-    counted = known.select("url", kind).mapInArrow(_count, "kind long, gram long, n long").groupBy("kind", "gram").agg(F.sum("n").alias("n"))
-    found = counted.toArrow()
-    counts = np.zeros((4, SYMBOLS**ORDER))
-    counts[found["kind"].to_numpy(), found["gram"].to_numpy()] = found["n"].to_numpy()
-    ratio = lambda rejected, accepted: log_chances(accepted) - log_chances(rejected)
-    crossed = np.stack([ratio(counts[2], counts[3]), ratio(counts[0], counts[1])])
-    threshold = _threshold(_score(known, crossed))
-    final = ratio(counts[0] + counts[2], counts[1] + counts[3])[None]
-    scored = _score(urls.withColumn("fold", F.lit(0)), final).drop("fold")
-    return scored.withColumn("likely", F.col("score") >= threshold)
+    names = [name for name in urls.columns if name != ROW]
+    rows = with_row_ids(urls)
+    half = F.pmod(F.xxhash64("url"), F.lit(2))
+    kind = F.coalesce(half * 2 + F.col("accepted").cast("long"), F.lit(-1)).cast("long")
+    ratios = gram_ratios(rows.select(kind.alias("kind"), "url"))
+    total = ratios.agg(F.sum("n")).first()[0] or 0
+    common = F.broadcast(ratios.where(F.col("n") * COMMON >= total).drop("n"))
+    rare = ratios.where(F.col("n") * COMMON < total).drop("n")
+    places = _places(rows, ROW)
+    met = places.join(common, "gram").unionByName(places.join(common.select("gram"), "gram", "left_anti").join(rare, "gram"))
+    sums = met.groupBy(ROW).agg(F.sum("n").alias("_n"), *[F.sum(F.col(model) * F.col("n")).alias(f"_{model}") for model in MODELS])
+    score = lambda total: F.coalesce(total / (F.col("_n") * UNITS), F.lit(0.0))
+    crossed = score(F.when(half == 0, F.col("_half_1")).otherwise(F.col("_half_0")))
+    scored = kept(rows.join(sums, ROW, "left").select(*names, score(F.col("_both")).alias("score"), crossed.alias("_crossed")), "url-scores")
+    known = scored.where("accepted is not null and url is not null")
+    threshold = _threshold(known.select("accepted", F.col("_crossed").alias("score")))
+    return scored.drop("_crossed").withColumn("likely", F.col("score") >= threshold)
 
 
 def url_parts(url: Column) -> tuple[Column, Column]:
