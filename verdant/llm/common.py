@@ -14,6 +14,8 @@ from verdant.session import fresh_folder
 BLANKS = " \t\n\x0b\x0c\r"
 
 ROW = "_row"
+#: Where an operator keeps a column of the documents that is called like its own row numbers.
+OWN_ROW = "_own_row"
 
 #: Broadcast at most so many windows or words at a time, about 60 MB; more are sent in further blocks.
 BLOCK_ROWS = 200_000

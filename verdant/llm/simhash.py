@@ -24,7 +24,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from verdant.llm.common import ROW, kept, table, with_row_ids
+from verdant.llm.common import OWN_ROW, ROW, kept, table, with_row_ids
 from verdant.llm.components import connected
 
 SEED = 42
@@ -81,9 +81,9 @@ def groups(prints: DataFrame, key: str, max_bits: int) -> DataFrame:
 
 def keep_one_of_each(docs: DataFrame, shingle: int = 3, max_bits: int = 2) -> DataFrame:
     """The documents without near-duplicates: of each group the first row stays.  All columns are kept."""
-    rows = with_row_ids(docs)
+    rows = with_row_ids(docs.withColumnRenamed(ROW, OWN_ROW))
     found = groups(kept(fingerprints(rows, ROW, shingle), "prints"), ROW, max_bits)
-    return rows.join(found.where(F.col(ROW) == F.col("component")).select(ROW), ROW, "left_semi").drop(ROW)
+    return rows.join(found.where(F.col(ROW) == F.col("component")).select(ROW), ROW, "left_semi").drop(ROW).withColumnRenamed(OWN_ROW, ROW)
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
