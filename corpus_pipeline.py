@@ -3,6 +3,11 @@
 Each stage takes the documents that the one before kept, as a table of its
 own, so a lost executor never costs more than the stage that runs.  The last
 one returns the mix: a row per document with how many of its words are taken.
+
+Null and empty texts are scored and kept or dropped like any other; they repeat
+no line, but count as near-duplicates of each other, so one of them stays at
+most.  Of repeated rows and ties the first row stays.  An empty table gives an
+empty mix.  Further columns of the documents are kept up to the mix.
 """
 
 from __future__ import annotations
@@ -25,7 +30,10 @@ def quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 def lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Remove lines that an earlier line repeats."""
-    return remove_repeated_lines(docs).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    left = remove_repeated_lines(docs)
+    if "n_chars" not in docs.columns:
+        return left
+    return left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
