@@ -84,6 +84,19 @@ def test_token_counts_match_the_tokenizer(spark):
     assert all(r["over_limit"] == (r["n_tokens"] > 512) and r["n_bytes"] == len((dict(rows)[r["doc_id"]] or "").encode()) for r in got)
 
 
+def test_a_frequent_piece_is_merged_once(monkeypatch):
+    merger = token_counts.Merger([b"t", b"h", b"th", *(b"%d" % i for i in range(10))], [(b"t", b"h")])
+    monkeypatch.setattr(merger, "MAX_PIECES", 5)
+    monkeypatch.setattr(merger, "MAX_STATES", 0)
+    merged = []
+    monkeypatch.setattr(merger, "forget", lambda: (merged.append(1), token_counts.Merger.forget(merger)))
+    for i in range(100):
+        number = b"%d" % i
+        assert merger.counts.get(b"th") or merger.count(b"th") == 1
+        assert merger.count(number) == len(number)
+    assert len(merged) <= 101
+
+
 def test_urls_follow_rules_then_models(spark):
     rng = random.Random(4)
     urls = [f"https://{'good' if i % 2 else 'bad'}{i}.example.{'com' if i % 2 else 'net'}/{'news' if i % 2 else 'casino'}/{rng.randrange(99)}" for i in range(200)]

@@ -37,6 +37,8 @@ C, R, V, E, LL, LETTER, NUMBER, SPACE, BLANK, QUOTE, OTHER, END = range(12)
 # States, named for what was read.  Q*: a piece that begins with an apostrophe.
 FRESH, WORD, DIGITS, SYMBOLS, ONE_SPACE, ONE_BLANK, SPACES, BLANKS, Q, QR, QV, QL = range(12)
 CHUNK = 512
+#: After so many characters, the states from which a chunk may begin have nearly always met in one.
+AHEAD = 16
 
 
 def _splitter() -> tuple[np.ndarray, np.ndarray]:
@@ -91,11 +93,17 @@ NEXT, STARTS = (table.astype(np.intp).ravel() for table in _splitter())
 NEXT *= 12
 
 
-def entry_states(chunks: np.ndarray) -> np.ndarray:
-    """The state in which each row of ``chunks`` (classes) begins, if the first begins fresh."""
-    maps = np.tile(np.arange(0, 144, 12), (len(chunks), 1))
-    for column in chunks.T.astype(np.intp):
-        maps = NEXT.take(maps + column[:, None])
+def entry_states(columns: np.ndarray) -> np.ndarray:
+    """The state in which each chunk, a column of classes, begins, if the first begins fresh."""
+    maps = np.tile(np.arange(0, 144, 12), (columns.shape[1], 1))
+    for row in columns[:AHEAD]:
+        maps = NEXT.take(maps + row[:, None])
+    met = (maps == maps[:, :1]).all(axis=1)
+    for chunks, states in ((met, 1), (~met, 12)):  # where all states have met, one stands for all
+        part = maps[chunks, :states]
+        for row in columns[AHEAD:, chunks]:
+            part = NEXT.take(part + row[:, None])
+        maps[chunks] = part
     step = 1
     while step < len(maps):  # after each round, a row's map covers twice as many chunks up to it
         maps[step:] = np.take_along_axis(maps[step:], maps[:-step] // 12, axis=1)
@@ -103,35 +111,42 @@ def entry_states(chunks: np.ndarray) -> np.ndarray:
     return np.concatenate([[FRESH], maps[:-1, FRESH]])
 
 
-def pieces(texts: list[str]) -> tuple[list[str], np.ndarray]:
-    """The pieces of all texts in order, and for each piece the number of its text."""
+def pieces(texts: list[str]) -> tuple[pa.Array, np.ndarray]:
+    """The UTF-8 pieces of all texts in order, and for each piece the number of its text."""
     joined = "\0".join(texts) + "\0"
     n = len(joined)
     ends = np.cumsum([len(t) + 1 for t in texts]) - 1
     classes = np.full((n // CHUNK + 1) * CHUNK, END, np.uint8)
-    classes[:n] = _classes()[np.frombuffer(joined.encode("utf-32-le", "surrogatepass"), "<u4")]
+    codes = np.frombuffer(joined.encode("utf-32-le", "surrogatepass"), "<u4")
+    classes[:n] = _classes()[codes]
     classes[ends] = END
-    chunks = classes.reshape(-1, CHUNK)
-    state = entry_states(chunks)
-    marks = np.empty(chunks.T.shape, np.uint8)
-    for i, column in enumerate(chunks.T.astype(np.intp)):
-        marks[i] = STARTS.take(state + column)
-        state = NEXT.take(state + column)
+    columns = classes.reshape(-1, CHUNK).T.astype(np.intp, order="C")
+    state = entry_states(columns)
+    marks = np.empty(columns.shape, np.uint8)
+    for i, row in enumerate(columns):
+        marks[i] = STARTS.take(state + row)
+        state = NEXT.take(state + row)
     marks = marks.T.ravel()
     begins = (marks & 1).astype(bool)
     begins[:-1] |= (marks[1:] & 2) > 0
     begins[ends] = True
     at = np.flatnonzero(begins[:n])
-    found = list(map(joined.__getitem__, map(slice, at.tolist(), [*at[1:].tolist(), n])))
-    return found, np.where(np.isin(at, ends, assume_unique=True), -1, np.searchsorted(ends, at))
+    sizes = np.ones(n, np.int8)
+    for least in (0x80, 0x800, 0x10000):
+        sizes += codes >= least
+    offsets = np.append(0, np.cumsum(sizes))[np.append(at, n)].astype(np.int32)
+    data = pa.py_buffer(joined.encode("utf-8", "surrogatepass"))
+    found = pa.Array.from_buffers(pa.binary(), len(at), [None, pa.py_buffer(offsets), data])
+    own = classes[at] != END
+    return found.filter(pa.array(own)), np.searchsorted(ends, at[own])
 
 
 class Merger:
     """Token counts of pieces by a transducer compiled from a merge list."""
 
-    #: Compiled states and counted pieces are forgotten beyond these numbers, to bound memory.
+    #: All compiled states are forgotten beyond this number, and pieces not met again in the last so many new ones, to bound memory.
     MAX_STATES = 150_000
-    MAX_PIECES = 300_000
+    MAX_PIECES = 150_000
     NEVER = 1 << 30
 
     def __init__(self, tokens: list[bytes], merges: list[tuple[bytes, bytes]]):
@@ -142,14 +157,14 @@ class Merger:
             self.made.setdefault(a + b, rank)
         self.tokens = set(tokens)
         self.begins = {t[:i] for t in tokens for i in range(1, len(t))}
-        self.counts: dict[str, int] = {}
+        self.counts: dict[bytes, int] = {}
+        self.older: dict[bytes, int] = {}
         self.forget()
 
     def forget(self) -> None:
         # A state: [suffix that may begin a token, ((last token, count) after each of its bytes), transitions].
         self.start = [b"", ((b"", 0),), {}]
         self.states = {(b"", ((b"", 0),)): self.start}
-        self.counts.clear()
 
     def stay_apart(self, a: bytes, b: bytes) -> bool:
         """Whether the merges leave token ``b`` after token ``a`` as they are.
@@ -175,29 +190,36 @@ class Merger:
         """The transition of ``state`` on ``byte``: the next state and by how much the token count changes."""
         suffix, ends, moves = state
         text = suffix + bytes([byte])
-        for i in range(len(text)):  # the longest token first; exactly one fits what came before
-            token, (last, count) = text[i:], ends[i]
+        for i, (last, count) in enumerate(ends):  # the longest token first; exactly one fits what came before
+            token = text[i:]
             if token in self.tokens and self.stay_apart(last, token):
                 break
-        ends = (*ends, (token, count + 1))
-        cut = next((i for i in range(len(text)) if text[i:] in self.begins), len(text))
-        change = ends[-1][1] - ends[-2][1]
-        now = ends[-1][1]
-        key = (text[cut:], tuple((t, n - now) for t, n in ends[cut:]))
+        now = count + 1
+        change = now - ends[-1][1]
+        cut = 0
+        while cut < len(text) and text[cut:] not in self.begins:
+            cut += 1
+        key = (text[cut:], (*[(t, n - now) for t, n in ends[cut:]], (token, 0)))
         to = self.states.get(key)
         if to is None:
             to = self.states[key] = [*key, {}]
         moves[byte] = to, change
         return moves[byte]
 
-    def count(self, piece: str) -> int:
+    def count(self, piece: bytes) -> int:
         """The number of tokens of a piece, which ``counts`` then has."""
-        if len(self.states) > self.MAX_STATES or len(self.counts) > self.MAX_PIECES:
-            self.forget()
-        state, total = self.start, 0
-        for byte in piece.encode("utf-8", "surrogatepass"):
-            state, change = state[2].get(byte) or self.compile(state, byte)
-            total += change
+        if len(self.counts) >= self.MAX_PIECES:
+            # Replaced in place: callers hold on to ``counts``.
+            self.older = self.counts.copy()
+            self.counts.clear()
+        total = self.older.get(piece)
+        if total is None:
+            if len(self.states) > self.MAX_STATES:
+                self.forget()
+            state, total = self.start, 0
+            for byte in piece:
+                state, change = state[2].get(byte) or self.compile(state, byte)
+                total += change
         self.counts[piece] = total
         return total
 
@@ -226,10 +248,11 @@ class TokenCounter:
         parts = [self.special.split(t or "") for t in texts]
         found, owner = pieces([p for each in parts for p in each])
         of_text = np.repeat(np.arange(len(texts)), [len(each) for each in parts])
+        found = found.dictionary_encode()  # each different piece is counted once
         known = self.merger.counts
-        counts = np.array([known[p] if p in known else self.merger.count(p) for p in found], np.int64)
+        counts = np.array([known[p] if p in known else self.merger.count(p) for p in found.dictionary.to_pylist()], np.int64)
         total = np.array([len(each) - 1 for each in parts], np.int64)
-        np.add.at(total, of_text[owner[owner >= 0]], counts[owner >= 0])
+        np.add.at(total, of_text[owner], counts[found.indices.to_numpy()])
         return total
 
 
