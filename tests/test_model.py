@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from verdant.operators import evaluation
+from verdant.operators import evaluation, learned
 from verdant.operators.sgd import fit_grid, fit_sgd
 from verdant.plans import reports, training
 from verdant.schema import GRID_FRACTIONS, GRID_ITERATIONS, GRID_STEPS
@@ -182,3 +182,18 @@ def test_batch_statistics_cover_every_unseen_category(spark):
     assert stats.mean[0] == pytest.approx(1 / n)
     assert stats.mean[-1] == pytest.approx((n - 1) / 2)
     assert stats.std[-1] == pytest.approx(math.sqrt(n * (n + 1) / 12))
+
+
+def test_text_model_reads_each_text_once(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def page(i):
+        reads.add(1)
+        return "bread and soup recipe" if i % 2 else "election news of today"
+
+    rows = spark.range(40).select(page("id").alias("_text"), (F.col("id") % 2).alias("label"), F.array(F.lit(0.5)).alias("scaled"))
+    model = learned.fit(rows)
+    assert reads.value == 40
+    got = {r["label"]: r["probability"] for r in learned.probability(model, rows).collect()}
+    assert got[0] < 0.5 < got[1]

@@ -19,6 +19,8 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from verdant.session import fresh_folder
+
 # Size of the hashed word space; collisions only merge rare words.
 TEXT_FEATURES = 1 << 16
 MIN_DOC_FREQ = 2
@@ -35,12 +37,21 @@ def page_text(boilerplate: str = "boilerplate") -> F.Column:
     return F.lower(F.when(title.isNull() & body.isNull(), b).otherwise(joined))
 
 
-def pipeline() -> Pipeline:
-    return Pipeline(
-        stages=[
+def word_counts() -> PipelineModel:
+    """The stages that need no fitting: from ``_text`` to the hashed word counts ``_tf``."""
+    return PipelineModel(
+        [
             RegexTokenizer(inputCol="_text", outputCol="_words", pattern=r"[^\p{L}\p{N}]+", minTokenLength=2),
             StopWordsRemover(inputCol="_words", outputCol="_kept"),
             HashingTF(inputCol="_kept", outputCol="_tf", numFeatures=TEXT_FEATURES),
+        ]
+    )
+
+
+def pipeline() -> Pipeline:
+    """The fitted stages, from ``_tf`` and ``_num`` to the probability."""
+    return Pipeline(
+        stages=[
             IDF(inputCol="_tf", outputCol="_tfidf", minDocFreq=MIN_DOC_FREQ),
             VectorAssembler(inputCols=["_tfidf", "_num"], outputCol="_x"),
             LogisticRegression(
@@ -57,8 +68,16 @@ def model_rows(examples: DataFrame) -> DataFrame:
 
 
 def fit(train: DataFrame) -> PipelineModel:
-    """Fit the text-and-features pipeline on examples with ``_text``, ``scaled`` and ``label``."""
-    return pipeline().fit(model_rows(train))
+    """Fit the text-and-features pipeline on examples with ``_text``, ``scaled`` and ``label``.
+
+    The word counts are written once, since every fitted stage passes over the
+    examples again and would otherwise split all texts into words anew.
+    """
+    words = word_counts()
+    path = fresh_folder(train.sparkSession, "word-counts")
+    words.transform(model_rows(train)).select("_tf", "_num", "_y").write.parquet(path)
+    fitted = pipeline().fit(train.sparkSession.read.parquet(path))
+    return PipelineModel([*words.stages, *fitted.stages])
 
 
 def probability(model: PipelineModel, rows: DataFrame) -> DataFrame:
