@@ -5,6 +5,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from verdant.operators import evaluation, learned
@@ -193,6 +194,7 @@ def test_text_model_reads_each_text_once(spark):
         return "bread and soup recipe" if i % 2 else "election news of today"
 
     rows = spark.range(40).select(page("id").alias("_text"), (F.col("id") % 2).alias("label"), F.array(F.lit(0.5)).alias("scaled"))
+    spark.range(1).observe(Observation("seen"), F.count("*").alias("n")).collect()  # scoring must work in such a session too
     model = learned.fit(rows)
     assert reads.value == 40
     got = {r["label"]: r["probability"] for r in learned.probability(model, rows).collect()}

@@ -77,7 +77,10 @@ def fit(train: DataFrame) -> PipelineModel:
     path = fresh_folder(train.sparkSession, "word-counts")
     words.transform(model_rows(train)).select("_tf", "_num", "_y").write.parquet(path)
     fitted = pipeline().fit(train.sparkSession.read.parquet(path))
-    return PipelineModel([*words.stages, *fitted.stages])
+    # A fitted regression holds its session, which tasks cannot take once it has observed metrics or streams; a loaded one does not.
+    path = fresh_folder(train.sparkSession, "text-model")
+    fitted.save(path)
+    return PipelineModel([*words.stages, *PipelineModel.load(path).stages])
 
 
 def probability(model: PipelineModel, rows: DataFrame) -> DataFrame:
