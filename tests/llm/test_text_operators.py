@@ -7,7 +7,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from verdant.llm import components, decontamination, line_dedup, mixing, personal_data, simhash
+from verdant.llm import components, decontamination, line_dedup, long_lines, mixing, personal_data, simhash
 
 DOCS = "doc_id long, text string, source string"
 ODD = [(900, None, "a"), (901, "", None), (902, " \n\t ", "b"), (903, "one", "b"), (903, "one", "b"), (None, "no id here at all", None)]
@@ -106,6 +106,61 @@ def test_long_lines_may_differ_by_a_share_of_their_length(spark):
     assert got == want and any(distance(lines[i], lines[j]) > 5 for i, j in want)
 
 
+def test_long_lines_share_a_segment_after_any_allowed_edits():
+    """Lines just below and above each threshold, with random edits; letters are random."""
+    rng = random.Random(12)
+    for _ in range(1500):
+        size = rng.choice([rng.randrange(90, 400), rng.randrange(860, 1000), rng.randrange(3, 34) * 30 + rng.randrange(-3, 4)])
+        line = [rng.choice("abcdefgh") for _ in range(max(size, 90))]
+        other = list(line)
+        for _ in range(len(line) // 30):
+            i = rng.randrange(len(other))
+            other[i : i + rng.randint(0, 1)] = rng.choice(["", "x", "x"])
+        a, b = sorted(("".join(line), "".join(other)), key=len)
+        if len(a) < 90 or not line_dedup.within(a, b, len(a) // 30):
+            continue
+        owner, key, own = long_lines.segment_keys([a, b])
+        assert set(key[(owner == 0) & own]) & set(key[owner == 1]), (a, b)
+
+
+def test_classes_and_links_of_lines_match_all_pairs(spark):
+    """Made-up documents: short and long lines, repeated as they are or with edits."""
+    rng = random.Random(13)
+    known, docs = [], []
+    for i in range(60):
+        text = []
+        for _ in range(4):
+            line = rng.choice(known) if known and rng.random() < 0.6 else " ".join(words_of(rng, rng.choice([7, 30, 60]), 900))
+            for _ in range(rng.choice([0, 0, 1, 3])):
+                at = rng.randrange(len(line))
+                line = line[:at] + rng.choice(["", "é"]) + line[at + 1 :]
+            known.append(line)
+            text.append(line)
+        docs.append((i, "\n".join(text)))
+    lines = sorted(set(known))
+    near = lambda a, b: line_dedup.within(a, b, max(2, min(len(a), len(b)) // 30))
+    linked = {a: {b for b in lines if a != b and near(a, b)} for a in lines}
+    root = {}
+    for line in lines:
+        todo = [line]
+        while todo:
+            one = todo.pop()
+            if one not in root:
+                root[one] = line
+                todo += linked[one]
+    rows = spark.createDataFrame(docs, "_row long, text string").repartition(3)
+    got = {(r["_row"], r["at"]): (r["class"], r["links"], r["first_row"]) for r in line_dedup.repeated_lines(rows).collect()}
+    places = [(i, at, line) for i, text in docs for at, line in enumerate(text.split("\n"))]
+    first = {}
+    for i, _, line in places:
+        first.setdefault(root[line], i)
+    want = {(i, at): (len(linked[line]), first[root[line]]) for i, at, line in places if linked[line] or known.count(line) > 1}
+    assert {place: found[1:] for place, found in got.items()} == want
+    classes = {(got[i, at][0], root[line]) for i, at, line in places if (i, at) in got}
+    assert len(classes) == len({a for a, _ in classes}) == len({b for _, b in classes})
+    assert any(links > 1 for links, _ in want.values())
+
+
 def test_short_lines_and_lines_without_spaces_are_compared(spark):
     chinese = "春天的早晨我们沿着河边慢慢走到村子里去看望住在那里的老朋友和他的家人"
     rows = [(1, f"All rights reserved.\nChapter 1\n{chinese}", "s"), (2, f"All rights reserved.\nChapter 2\n{chinese}。", "s")]
