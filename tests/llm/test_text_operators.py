@@ -71,6 +71,22 @@ def test_edit_distance_within_a_band():
             assert line_dedup.within(a, b, t) == (distance(a, b) <= t)
 
 
+def test_many_pairs_are_compared_at_once():
+    rng = random.Random(14)
+    for edits in (1, 3, 6):
+        pairs = []
+        for _ in range(200):
+            a = "".join(rng.choice("abé") for _ in range(rng.randrange(1, 40)))
+            b = a
+            for _ in range(rng.randrange(9)):
+                i = rng.randrange(len(b) + 1)
+                b = b[:i] + rng.choice(["", "a", "bé"]) + b[i + rng.randint(0, 1) :]
+            pairs.append(sorted([a, b], key=len))
+        got = line_dedup.all_within([a for a, _ in pairs], [b for _, b in pairs], edits)
+        assert got.tolist() == [distance(a, b) <= edits for a, b in pairs]
+        assert 0 < got.sum() < 200
+
+
 def test_similar_lines_match_all_pairs(spark):
     rng = random.Random(2)
     lines = set()
