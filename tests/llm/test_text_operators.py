@@ -4,6 +4,7 @@ import itertools
 import random
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -87,6 +88,24 @@ def test_many_pairs_are_compared_at_once():
         assert 0 < got.sum() < 200
 
 
+def test_pairs_that_are_settled_early_are_compared_at_once_too():
+    """Lines with common ends, far apart from the start, or empty, beside lines that differ all along."""
+    rng = random.Random(15)
+    letters = lambda n: "".join(rng.choice("abé") for _ in range(n))
+    pairs = [("", ""), ("", "ab"), ("", "abé"), ("ab", "ab")]
+    for _ in range(150):
+        begin, end = letters(rng.randrange(60)), letters(rng.randrange(60))
+        pairs.append((begin + letters(rng.randrange(5)) + end, begin + letters(rng.randrange(5)) + end))
+        pairs.append((letters(rng.randrange(80)), letters(rng.randrange(80))))
+    pairs = [sorted(pair, key=len) for pair in pairs]
+    apart = [distance(a, b) for a, b in pairs]
+    for edits in (2, 20, 70):
+        got = line_dedup.all_within([a for a, _ in pairs], [b for _, b in pairs], edits)
+        assert got.tolist() == [n <= edits for n in apart]
+    allowed = np.array([rng.randrange(30) for _ in pairs])
+    assert line_dedup.all_within([a for a, _ in pairs], [b for _, b in pairs], allowed).tolist() == [n <= t for n, t in zip(apart, allowed)]
+
+
 def test_similar_lines_match_all_pairs(spark):
     rng = random.Random(2)
     lines = set()
