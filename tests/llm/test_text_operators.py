@@ -323,3 +323,34 @@ def test_short_terms_and_terms_far_away_or_at_the_edge_are_found(spark):
     far = "w1 w2 w3 w4 " * 10
     rows = ["Li: li@site.example", f"Li {far} li@site.example", "anna82 +1 555 010 9999", "+1 555 010 9999 w3 anna82"]
     assert revealed(spark, rows) == {"li": "email", "anna82": "phone"}
+
+
+def test_disclosure_matches_plain_python_with_copies_and_nulls(spark):
+    # Invented addresses, some in many texts and some in one; texts come up to four times.
+    rng = random.Random(11)
+    mails = [f"p{i}@site.example" for i in range(20)]
+    owners = [*range(12)] * 3 + [*range(12, 20)]
+    texts = [" ".join([*words_of(rng, 6), *([f"n{owners[i]}", mails[owners[i]]] if i < len(owners) else [])]) for i in range(300)]
+    rows = [(i, t, "s") for i, t in enumerate(texts + rng.choices(texts, k=200) + [texts[0]] * 3)] + ODD
+    docs = spark.createDataFrame(rows, DOCS)
+    found = personal_data.with_entities(docs.select("text")).where("size(email) > 0")
+    got = {r["word"]: r["disclosure"] for r in personal_data.revealing_terms(found, docs).collect()}
+
+    distinct = {t for _, t, _ in rows}
+    outside = [({w for w in (t or "").split() if "@" not in w}, {w for w in (t or "").split() if "@" in w}) for t in distinct]
+    want = {}
+    for mail in mails:
+        chance = sum(mail in e for _, e in outside) / len(distinct)
+        for word in set().union(*(w for w, e in outside if mail in e)):
+            both, all_ = sum(word in w and mail in e for w, e in outside), sum(word in w for w, _ in outside)
+            likely = (both - 1 + personal_data.PRIOR * chance) / (all_ - 1 + personal_data.PRIOR)
+            want[word] = max(want.get(word, 0), 1 - np.log(likely) / np.log(chance))
+    want = {w: d for w, d in want.items() if d >= personal_data.GENERALISE}
+    assert want and got == pytest.approx(want)
+
+
+def test_terms_are_counted_without_moving_texts_that_do_not_repeat(spark):
+    docs = spark.createDataFrame([(i, f"w{i} ann a@site.example", "s") for i in range(9)], DOCS)
+    found = personal_data.with_entities(docs.select("text")).where("size(email) > 0")
+    plan = personal_data.revealing_terms(found, docs)._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(word" in plan and "hashpartitioning(text" not in plan

@@ -107,30 +107,40 @@ def _outside() -> Column:
     return F.aggregate(spans, begin, step, lambda acc: F.concat(acc["text"], F.lit(" "), F.substring(F.col("text"), acc["at"] + 1, F.length("text"))))
 
 
+def _further_copies(docs: DataFrame, repeated: DataFrame) -> DataFrame:
+    """(word, n): how many rows, negated, hold each word in a further copy of a text whose key is ``repeated``."""
+    copied = _keyed(docs.select("text")).join(repeated, list(_KEY), "left_semi").groupBy("text").agg((1 - F.count("*")).alias("n"))
+    return copied.select(F.explode(F.array_distinct(words(F.col("text")))).alias("word"), "n")
+
+
 def revealing_terms(found: DataFrame, docs: DataFrame) -> DataFrame:
     """(word, kind, disclosure) for the terms of ``docs`` that disclose an entity of ``found`` (text and entities) beyond the threshold."""
     named = F.array_distinct(F.transform(_all_entities(), lambda e: F.struct(e["kind"].alias("kind"), e["match"].alias("entity"))))
     around = found.dropDuplicates(["text"]).select("text", named.alias("entities"), F.array_distinct(words(_outside())).alias("beside"))
-    around = kept(around, "surroundings")
-    each = around.select(F.explode("entities").alias("e"), "beside").select("e.kind", "e.entity", "beside")
-    entities = each.groupBy("kind", "entity").agg(F.count("*").alias("n_entity"))
-    pairs = each.select("kind", "entity", F.explode("beside").alias("word")).groupBy("kind", "entity", "word").agg(F.count("*").alias("n_both"))
+    around = _keyed(kept(around, "surroundings"))
+    # One text alone discloses nothing, so only what several texts hold is paired and counted.
+    mentions = around.select(*_KEY, F.inline("entities"))
+    several = mentions.groupBy("kind", "entity").agg(F.count("*").alias("n_entity")).where("n_entity > 1")
+    each = mentions.join(several, ["kind", "entity"]).join(around.select(*_KEY, "beside"), list(_KEY))
+    beside = each.select("kind", "entity", "n_entity", F.explode("beside").alias("word"))
+    pairs = beside.groupBy("kind", "entity", "n_entity", "word").agg(F.count("*").alias("n_both")).where("n_both > 1")
+    texts = kept(_keyed(docs.select("text")).groupBy(*_KEY).agg(F.count("*").alias("n_rows")), "text-keys")
+    spoken = docs.select(F.explode(F.array_distinct(words(F.col("text")))).alias("word"), F.lit(1).cast("long").alias("n"))
     # A word inside an entity is no term there.
-    spoken = docs.select("text").distinct().select(F.explode(F.array_distinct(words(F.col("text")))).alias("word"), F.lit(1).alias("n"))
-    inside = around.select(F.explode(F.array_except(words(F.col("text")), F.col("beside"))).alias("word"), F.lit(-1).alias("n"))
-    counts = spoken.union(inside).groupBy("word").agg(F.sum("n").alias("n_word"))
-    total = docs.select(F.count_distinct(F.xxhash64("text"), F.xxhash64("text", F.lit(1))).alias("n")).first()["n"]
-    chance = F.col("n_entity") / F.lit(float(max(total, 1)))
+    inside = around.select(F.explode(F.array_except(words(F.col("text")), F.col("beside"))).alias("word"), F.lit(-1).cast("long").alias("n"))
+    copies = [_further_copies(docs, block) for block in blocks(texts.where("n_rows > 1").select(*_KEY))]
+    counts = reduce(DataFrame.union, copies, spoken.union(inside)).groupBy("word").agg(F.sum("n").alias("n_word"))
+    chance = F.col("n_entity") / F.lit(float(max(texts.count(), 1)))
     likely = (F.col("n_both") - 1 + PRIOR * chance) / (F.col("n_word") - 1 + PRIOR)
     disclosure = F.when(chance < 1, 1 - F.log(likely) / F.log(chance)).otherwise(0.0)
-    known = pairs.join(entities, ["kind", "entity"]).join(counts, "word").withColumn("disclosure", disclosure)
+    known = pairs.join(counts, "word").withColumn("disclosure", disclosure)
     strongest = F.max(F.struct("disclosure", "kind")).alias("most")
     return known.where(F.col("disclosure") >= GENERALISE).groupBy("word").agg(strongest).select("word", "most.kind", "most.disclosure")
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
     """A 128-bit key of the text; rows that share it have the same terms."""
-    return docs.select("*", F.xxhash64("text").alias(_KEY[0]), F.xxhash64("text", F.lit(1)).alias(_KEY[1]))
+    return docs.select("*", F.xxhash64("text").alias(_KEY[0]), F.xxhash64(F.lit(1), "text").alias(_KEY[1]))
 
 
 def term_places(docs: DataFrame, terms: DataFrame) -> DataFrame:
