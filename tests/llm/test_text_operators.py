@@ -55,6 +55,21 @@ def test_simhash_groups_match_all_pairs(spark):
     assert least[901] == least[902] == 900
 
 
+@pytest.mark.parametrize("max_bits", [0, 2, 4])
+def test_only_fingerprints_that_may_be_close_are_compared(spark, max_bits):
+    rng = random.Random(max_bits)
+    alone = [rng.getrandbits(64) for _ in range(300)]
+    # Bits at both ends and on both sides of every block's edge.
+    near = [x ^ sum(1 << b for b in rng.sample([0, 1, 10, 11, 15, 16, 31, 32, 47, 48, 62, 63], max_bits)) for x in alone[:40]]
+    values = [int(np.uint64(x).astype(np.int64)) for x in alone + near]
+    prints = spark.createDataFrame([(x,) for x in values * 2 + [None, None]], "fp long")
+    close = {(a, b) for a, b in itertools.permutations(set(values), 2) if ((a ^ b) & (2**64 - 1)).bit_count() <= max_bits}
+    compared = [r["fp"] for r in simhash.with_company(prints, max_bits).collect()]
+    assert len(compared) == len(set(compared)) < 200 and {a for a, _ in close} <= set(compared)
+    links = {(r["a"], r["b"]) for r in simhash.close_links(prints, max_bits).collect()}
+    assert links <= close and {x for link in links for x in link} == {a for a, _ in close}
+
+
 def test_one_document_of_each_group_stays_with_its_columns(spark):
     rows = [(i, "the same text with a few words", "s") for i in range(5)] + ODD
     docs = spark.createDataFrame(rows, DOCS).withColumn("_row", F.lit("x")).drop("_row")

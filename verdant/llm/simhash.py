op3_simhash_groups: compare only fingerprints that can be close

Symptom: Shuffled data grew faster than the documents, as their number to the power 1.19 from 0.10 to 0.51 GB.
Evidence: Each of 235850 different fingerprints sent 65 rows through a shuffle, 15.3 million in all and 197 of 219 MB, for 5661 links. These rows compress less the more partitions they are dealt to.
Fix: Fingerprints that differ in at most two bits share two of four blocks of 16 bits. Those that share no two blocks with another, all but 7028 here, are left out first, at six rows each. The rest meet as before, so the links are the same.
Effect: at 0.6 GB of input CPU 268 -> 300 s, shuffle 0.36 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.62 GB, longest task 12 -> 16 s, peak JVM execution memory of a task 168 -> 94 MB; at 6 GB of input CPU 1536 -> 1237 s, shuffle 3.67 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 6.17 -> 6.17 GB, longest task 30 -> 25 s, peak JVM execution memory of a task 269 -> 168 MB; with hot keys, at 0.6 GB of input CPU 338 -> 235 s, shuffle 0.28 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 168 -> 81 MB.

@@ -6,7 +6,8 @@ within r bits of some value between them.  So every distinct fingerprint emits
 all values within r bits of itself, and a shuffle on these values brings close
 fingerprints together.  All that meet at a value differ in at most 2r bits,
 so linking each to the smallest of them keeps groups whole without forming
-all pairs.
+all pairs.  Most fingerprints are close to no other; those that share too few
+bits with any other are left out before.
 
 Copies share a fingerprint and count as one node, however many there are.
 Texts without words (null, empty, blank) have fingerprint zero and are linked
@@ -58,13 +59,32 @@ def fingerprints(docs: DataFrame, key: str, shingle: int) -> DataFrame:
     return docs.select(key, "text").mapInArrow(run, f"{key} long, fp long")
 
 
+def _signed(bits: int) -> int:
+    return int(np.uint64(bits).astype(np.int64))
+
+
+def with_company(prints: DataFrame, max_bits: int) -> DataFrame:
+    """The distinct values of ``fp`` that may have another within ``max_bits`` bits.
+
+    Cut into ``max_bits + 2`` blocks, two values so close have at least two
+    blocks in common.  So values that share no two blocks with another go.
+    """
+    edges = [64 * i // (max_bits + 2) for i in range(max_bits + 3)]
+    blocks = [(1 << end) - (1 << start) for start, end in zip(edges, edges[1:])]
+    parts = [F.col("fp").bitwiseAND(F.lit(_signed(a | b))) for a, b in combinations(blocks, 2)]
+    each = prints.select("fp").distinct().select("fp", F.explode(F.array(*parts)).alias("part"))
+    same = Window.partitionBy("part")
+    ends = each.select("fp", F.min("fp").over(same).alias("low"), F.max("fp").over(same).alias("high"))
+    return ends.where("low <> high").select("fp").distinct()
+
+
 def close_links(prints: DataFrame, max_bits: int) -> DataFrame:
     """Links (a, b) that connect all distinct values of ``fp`` with at most ``max_bits`` differing bits."""
     if max_bits % 2:
         raise ValueError("max_bits must be even: both sides walk half of it")
     flips = [c for n in range(max_bits // 2 + 1) for c in combinations(range(64), n)]
-    masks = [int(np.uint64(sum(1 << b for b in c)).astype(np.int64)) for c in flips]
-    around = prints.select("fp").distinct().withColumn("mask", F.explode(F.array(*map(F.lit, masks))))
+    masks = [_signed(sum(1 << b for b in c)) for c in flips]
+    around = with_company(prints, max_bits).withColumn("mask", F.explode(F.array(*map(F.lit, masks))))
     met = around.select("fp", F.col("fp").bitwiseXOR(F.col("mask")).alias("value"))
     lowest = met.withColumn("low", F.min("fp").over(Window.partitionBy("value"))).where("fp <> low")
     return lowest.where(F.bit_count(F.col("fp").bitwiseXOR(F.col("low"))) <= max_bits).select(F.col("fp").alias("a"), F.col("low").alias("b"))
